@@ -22,7 +22,7 @@ def url_host(url: ColumnOrName) -> Column:
 
 def host_tld(host: ColumnOrName) -> Column:
     """Last dot-separated label after dropping trailing dots (``''`` if none)."""
-    return F.substring_index(F.regexp_replace(_col(host), r"\.+$", ""), ".", -1)
+    return F.substring_index(F.regexp_replace(_col(host), r"\.+\z", ""), ".", -1)
 
 
 def _country_map(spark: SparkSession | None) -> Column:

@@ -16,6 +16,7 @@ from metaharvest.operators import analytics, flatten, harvest, search
 from metaharvest.sources import calls as calls_src
 from metaharvest.sources import lines as lines_src
 from metaharvest.sources.tables import load_table
+from metaharvest.workspace import scratch_dir, unique_table_name
 
 
 def _catalog(spark: SparkSession, folder: str) -> DataFrame:
@@ -203,3 +204,382 @@ def read_portal_list(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of the portal list files, as written."""
     lines = lines_src.lines_under(load_table(spark, folder, "source_lines"), "lists/")
     return lines.select("path", "line_no", F.col("line").alias("portal_url"))
+
+
+def distinct_portals(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct portal lines with the first place each appears and its copies."""
+    from metaharvest.sources.portals import distinct_portals as distinct
+
+    return distinct(load_table(spark, folder, "source_lines"))
+
+
+# ---- catalog hygiene -------------------------------------------------------------
+
+
+def dedupe_catalog_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog rows collapsed into classes of identical copies."""
+    from metaharvest.operators.quality import dedupe_catalog_copies as dedupe
+
+    return dedupe(_catalog(spark, folder))
+
+
+def duplicate_catalog_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids on several catalog rows, with their number of distinct versions."""
+    from metaharvest.operators.quality import duplicate_catalog_ids as dupes
+
+    return dupes(_catalog(spark, folder))
+
+
+def reconcile_index_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids in the search index and/or the catalog."""
+    from metaharvest.operators.quality import reconcile_index_catalog as reconcile
+
+    index = search.upsert_documents(
+        load_table(spark, folder, "index_writes").select(
+            "doc_id", "batch_id", "line_no", "pos", "write_id"
+        )
+    )
+    return reconcile(index, _catalog(spark, folder))
+
+
+def mirror_dataset_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog datasets grouped by shared resource URLs (connected components)."""
+    from metaharvest.operators.components import mirror_dataset_groups as mirrors
+
+    return mirrors(_catalog(spark, folder))
+
+
+# ---- dataset versions ------------------------------------------------------------
+
+
+def latest_dataset_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest recorded version of each dataset per portal."""
+    from metaharvest.operators.versions import latest_dataset_versions as latest
+
+    return latest(_parsed_calls(spark, folder))
+
+
+def dataset_changes_between_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Datasets added, removed or changed between successive harvests."""
+    from metaharvest.operators.versions import dataset_changes_between_runs as changes
+
+    return changes(_parsed_calls(spark, folder))
+
+
+# ---- staging and catalog shapes --------------------------------------------------
+
+
+def promote_staging(spark: SparkSession, folder: str) -> DataFrame:
+    """Staging strings promoted to catalog arrays and map."""
+    from metaharvest.operators.promote import promote_staging as promote
+
+    return promote(load_table(spark, folder, "catalog_staging"))
+
+
+def promote_staging_guarded(spark: SparkSession, folder: str) -> DataFrame:
+    """Guarded promotion: rows with resources, empty collections for NULL lists."""
+    from metaharvest.operators.promote import promote_staging_guarded as guarded
+
+    return guarded(load_table(spark, folder, "catalog_staging"))
+
+
+def quarantine_invalid_staging(spark: SparkSession, folder: str) -> DataFrame:
+    """Staging rows with the reason promotion rejects them (NULL when accepted)."""
+    from metaharvest.plans.quality_jobs import quarantine_invalid_staging as quarantine
+
+    out = scratch_dir(spark, "quarantine")
+    rows, _ = quarantine(spark, load_table(spark, folder, "catalog_staging"), out)
+    return rows
+
+
+def write_catalog_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog rows written in the delimited text layout; the written lines."""
+    from metaharvest.plans import text_layout
+
+    out = scratch_dir(spark, "catalog-text")
+    text_layout.write_catalog_text(_catalog(spark, folder), out)
+    return spark.read.text(out).select(F.col("value").alias("line"))
+
+
+def read_catalog_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog rows scanned back from the delimited text layout."""
+    from metaharvest.plans import text_layout
+
+    out = scratch_dir(spark, "catalog-text")
+    text_layout.write_catalog_text(_catalog(spark, folder), out)
+    return text_layout.read_catalog_text(spark, out)
+
+
+def export_format_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Headerless ``format,count`` report written as text."""
+    from metaharvest.plans import reports
+
+    return reports.export_format_report(spark, _catalog(spark, folder), scratch_dir(spark, "formats"))
+
+
+def export_author_report(spark: SparkSession, folder: str) -> DataFrame:
+    """``Key: author, Value: count`` report written as text."""
+    from metaharvest.plans import reports
+
+    return reports.export_author_report(spark, _catalog(spark, folder), scratch_dir(spark, "authors"))
+
+
+def catalog_country_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The analytics job: format counts, then entries per country (first 20 printed)."""
+    from metaharvest.plans import reports
+
+    _, countries = reports.catalog_country_report(_catalog(spark, folder))
+    return countries
+
+
+# ---- delimited tables ------------------------------------------------------------
+
+
+def _first_path(source_lines: DataFrame, prefix: str) -> str:
+    row = lines_src.lines_under(source_lines, prefix).agg(F.min("path").alias("p")).first()
+    return row.p
+
+
+def load_delimited(spark: SparkSession, folder: str) -> DataFrame:
+    """All ``loads/`` lines parsed into a (name, buyer, units) table, replacing it."""
+    from metaharvest.plans import delimited_jobs
+
+    lines = lines_src.lines_under(load_table(spark, folder, "source_lines"), "loads/")
+    return delimited_jobs.load_delimited(spark, lines, scratch_dir(spark, "units"))
+
+
+def delimited_table_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Recreate, describe, load one file and read the delimited table back."""
+    from metaharvest.plans import delimited_jobs
+
+    source = load_table(spark, folder, "source_lines")
+    path = _first_path(source, "loads/")
+    lines = source.filter(F.col("path") == path)
+    rows, _ = delimited_jobs.delimited_table_roundtrip(spark, lines, scratch_dir(spark, "roundtrip"))
+    return rows
+
+
+def recreate_external_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Drop and recreate an external table over a folder of loaded units rows."""
+    from metaharvest.plans import delimited_jobs
+
+    lines = lines_src.lines_under(load_table(spark, folder, "source_lines"), "loads/")
+    return delimited_jobs.recreate_units_table(spark, lines, scratch_dir(spark, "external"))
+
+
+def describe_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Column names and types of the catalog table."""
+    from metaharvest.plans.tables import describe_table as describe
+
+    name = unique_table_name("dataset_catalog")
+    spark.catalog.createTable(name, path=f"{folder.rstrip('/')}/dataset_catalog.parquet", source="parquet")
+    return describe(spark, name)
+
+
+def overwrite_table_with_limit(spark: SparkSession, folder: str) -> DataFrame:
+    """A table replaced by the first two loaded units rows in sorted order."""
+    from metaharvest.plans import delimited_jobs
+
+    lines = lines_src.lines_under(load_table(spark, folder, "source_lines"), "loads/")
+    return delimited_jobs.overwrite_with_first_rows(spark, lines, scratch_dir(spark, "limit"), 2)
+
+
+def resource_link_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of one resource dump that contain a link, written to a text file."""
+    from metaharvest.plans import reports
+
+    source = load_table(spark, folder, "source_lines")
+    path = _first_path(source, "links/")
+    lines = source.filter(F.col("path") == path)
+    return reports.resource_link_filter(lines, scratch_dir(spark, "links"))
+
+
+# ---- listings and landing --------------------------------------------------------
+
+
+def busiest_portal(api_calls: DataFrame) -> str:
+    """The portal with the most recorded calls (ties: smallest URL)."""
+    row = (
+        api_calls.groupBy("portal_url").count()
+        .orderBy(F.col("count").desc(), F.col("portal_url")).first()
+    )
+    return row.portal_url
+
+
+def portal_dataset_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to 1000 datasets of one portal with their main fields."""
+    calls = load_table(spark, folder, "api_calls")
+    portal = busiest_portal(calls)
+    kept, _ = harvest.isolate_portal_failures(
+        calls_src.parse_calls(calls.filter(F.col("portal_url") == portal)), 1000
+    )
+    return flatten.dataset_listing(kept)
+
+
+def portal_resource_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """Resources of up to 1000 datasets of every candidate portal line."""
+    from metaharvest.plans.listing_jobs import portal_resource_listing as listing
+
+    return listing(load_table(spark, folder, "source_lines"), load_table(spark, folder, "api_calls"))
+
+
+def land_api_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """List and fetch every harvest-list portal, answered from the recorded calls."""
+    from metaharvest.plans.harvest_flows import harvest_portals
+    from metaharvest.sources import fetch
+
+    recorded = load_table(spark, folder, "api_calls")
+    portals = harvest_portals(load_table(spark, folder, "source_lines"))
+    return fetch.land_api_responses(
+        portals, lambda req: fetch.replay_responses(req, recorded), scratch_dir(spark, "landing")
+    )
+
+
+# ---- search index ----------------------------------------------------------------
+
+
+def write_search_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Search documents exported as bulk JSON lines."""
+    from metaharvest.plans.search_index import write_search_index as export
+
+    docs = search.to_search_documents(_kept_datasets(spark, folder))
+    return export(spark, docs, scratch_dir(spark, "bulk"))
+
+
+def harvest_search_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole indexing job with limit 1 per portal."""
+    from metaharvest.plans import harvest_flows
+
+    return harvest_flows.harvest_search_index(
+        spark, load_table(spark, folder, "source_lines"), load_table(spark, folder, "api_calls"),
+        scratch_dir(spark, "index"), limit=1,
+    )
+
+
+# ---- loads -----------------------------------------------------------------------
+
+
+def _load_tables(spark: SparkSession, label: str):
+    from metaharvest.plans.harvest_flows import LoadTables
+
+    return LoadTables(
+        staging=unique_table_name(f"{label}_staging"),
+        catalog=unique_table_name(f"{label}_catalog"),
+        work=scratch_dir(spark, label),
+    )
+
+
+def harvest_catalog_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole many-portal load with limit 1 per portal."""
+    from metaharvest.plans import harvest_flows
+
+    rows, _ = harvest_flows.harvest_catalog_load(
+        spark, load_table(spark, folder, "source_lines"), load_table(spark, folder, "api_calls"),
+        _load_tables(spark, "load"), limit=1,
+    )
+    return rows
+
+
+def resume_interrupted_harvest(spark: SparkSession, folder: str) -> DataFrame:
+    """The many-portal load stopped after 1, then 2 more batch writes, then resumed."""
+    from metaharvest.plans import harvest_flows
+
+    return harvest_flows.resume_harvest_catalog_load(
+        spark, load_table(spark, folder, "source_lines"), load_table(spark, folder, "api_calls"),
+        _load_tables(spark, "resume"), limit=1, stops=[1, 2],
+    )
+
+
+def harvest_single_portal_load(spark: SparkSession, folder: str) -> DataFrame:
+    """One-portal load (busiest portal, first five datasets)."""
+    from metaharvest.plans import harvest_flows
+
+    calls = load_table(spark, folder, "api_calls")
+    return harvest_flows.harvest_single_portal_load(
+        spark, calls, busiest_portal(calls), _load_tables(spark, "one_portal"), limit=5
+    )
+
+
+def harvest_to_catalog_and_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Harvest once (limit 1) and feed the catalog load and the search index."""
+    from metaharvest.plans import harvest_flows
+
+    tables = _load_tables(spark, "both")
+    out, _ = harvest_flows.harvest_to_catalog_and_index(
+        spark, load_table(spark, folder, "source_lines"), load_table(spark, folder, "api_calls"),
+        tables, f"{tables.work}/index", limit=1,
+    )
+    return out
+
+
+# ---- streams ---------------------------------------------------------------------
+
+
+def _stream_of(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    from metaharvest.streaming.jobs import read_stream
+
+    return read_stream(spark, folder, f"{name}.parquet")
+
+
+def stream_dedupe_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """Recorded calls read as a stream with replays dropped."""
+    from metaharvest.streaming import jobs
+
+    work = scratch_dir(spark, "stream-dedupe")
+    jobs.run_to_end(jobs.stream_dedupe_calls(
+        _stream_of(spark, folder, "api_calls"), f"{work}/out", f"{work}/checkpoint"))
+    return spark.read.parquet(f"{work}/out")
+
+
+def stream_hourly_call_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Calls and failures per portal, action and hour, from a stream."""
+    from metaharvest.streaming import jobs
+
+    work = scratch_dir(spark, "stream-hourly")
+    jobs.run_to_end(jobs.stream_hourly_call_counts(
+        _stream_of(spark, folder, "api_calls"), f"{work}/out", f"{work}/checkpoint"))
+    return spark.read.parquet(f"{work}/out")
+
+
+def stream_country_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Running entry counts per country over catalog rows read as a stream."""
+    from metaharvest.streaming import jobs
+
+    work = scratch_dir(spark, "stream-country")
+    jobs.run_to_end(jobs.stream_country_counts(
+        _stream_of(spark, folder, "dataset_catalog"), f"{work}/out", f"{work}/checkpoint"))
+    return spark.read.parquet(f"{work}/out")
+
+
+def stream_index_upserts(spark: SparkSession, folder: str) -> DataFrame:
+    """The search index maintained from the write log read as a stream."""
+    from metaharvest.streaming import jobs
+
+    work = scratch_dir(spark, "stream-index")
+    jobs.run_to_end(jobs.stream_index_upserts(
+        _stream_of(spark, folder, "index_writes"), f"{work}/out", f"{work}/checkpoint"))
+    return spark.read.parquet(f"{work}/out").select("doc_id", "batch_id", "write_id", "source")
+
+
+def stream_portal_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Portal failure report maintained from a stream of recorded calls."""
+    from metaharvest.streaming import jobs
+
+    work = scratch_dir(spark, "stream-failures")
+    jobs.run_to_end(jobs.recompute_touched(
+        _stream_of(spark, folder, "api_calls"), f"{work}/landing", f"{work}/out",
+        f"{work}/checkpoint", jobs.portal_failures_of))
+    return jobs.read_recomputed(spark, f"{work}/out").select(
+        "run_id", "portal_url", "action", "pos", "call_id", "status", "error", "dropped")
+
+
+def stream_harvest_to_staging(spark: SparkSession, folder: str) -> DataFrame:
+    """Staging rows appended from a stream of recorded calls, each call once."""
+    from metaharvest.schemas import STAGING_COLUMNS
+    from metaharvest.streaming import jobs
+
+    work = scratch_dir(spark, "stream-staging")
+    jobs.run_to_end(jobs.recompute_touched(
+        _stream_of(spark, folder, "api_calls"), f"{work}/landing", f"{work}/out",
+        f"{work}/checkpoint", jobs.staging_rows_of))
+    return jobs.read_recomputed(spark, f"{work}/out").select("call_id", *STAGING_COLUMNS)

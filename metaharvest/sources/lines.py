@@ -37,5 +37,5 @@ def filter_link_lines(lines: DataFrame, column: str = "line") -> DataFrame:
 
 def filter_min_fields(lines: DataFrame, n: int = 3, column: str = "line") -> DataFrame:
     """Keep lines with at least ``n`` comma fields once trailing commas are removed."""
-    trimmed = F.regexp_replace(F.col(column), ",+$", "")
+    trimmed = F.regexp_replace(F.col(column), r",+\z", "")
     return lines.filter(F.size(F.split(trimmed, ",")) >= n)
