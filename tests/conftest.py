@@ -11,11 +11,17 @@ def data_dir(sf: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    # Python workers are started by the JVM and inherit this environment, so
+    # functions defined in the package or in tests can be unpickled there.
+    here = os.path.dirname(os.path.abspath(__file__))
+    paths = [os.path.dirname(here), here, os.environ.get("PYTHONPATH", "")]
+    os.environ["PYTHONPATH"] = os.pathsep.join(p for p in paths if p)
     builder = (
         SparkSession.builder.master("local[4]")
         .appName("metaharvest-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
     )
     session = builder.getOrCreate()
