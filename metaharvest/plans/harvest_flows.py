@@ -66,9 +66,22 @@ def create_run_partitioned_table(
     )
 
 
-def write_run_partitions(df: DataFrame, name: str) -> None:
-    """Replace the ``run_id`` partitions present in ``df`` (idempotent per run)."""
-    df.write.option("partitionOverwriteMode", "dynamic").insertInto(name, overwrite=True)
+def write_run_partition(df: DataFrame, name: str, run_id: int) -> None:
+    """Replace partition ``run_id`` of ``name`` with ``df`` (idempotent per run).
+
+    A static partition overwrite touches only that run's folder, without any
+    session setting.
+    """
+    view = f"_batch_{abs(hash((name, run_id))) % 10**12}"
+    df.createOrReplaceTempView(view)
+    try:
+        cols = ", ".join(f"`{c}`" for c in df.columns if c != "run_id")
+        df.sparkSession.sql(
+            f"INSERT OVERWRITE TABLE {name} PARTITION (run_id = {int(run_id)}) "
+            f"SELECT {cols} FROM {view}"
+        )
+    finally:
+        df.sparkSession.catalog.dropTempView(view)
 
 
 @dataclass
@@ -142,7 +155,7 @@ def load_batches(
         for target, rows in steps:
             if stop_after is not None and writes >= stop_after:
                 raise HarvestStopped(f"stopped after {writes} batch writes")
-            write_run_partitions(rows, target)
+            write_run_partition(rows, target, run)
             writes += 1
         spark.createDataFrame([(run,)], LEDGER).write.mode("append").parquet(tables.ledger)
 

@@ -25,7 +25,9 @@ from metaharvest.functions import country_of_url
 from metaharvest.operators import flatten, harvest
 from metaharvest.sources.calls import dedupe_calls, parse_calls
 
-PORTAL_KEY = F.xxhash64("portal_url").alias("portal_key")
+def portal_key():
+    """Stable 64-bit hash of the portal URL, used as a partition value."""
+    return F.xxhash64("portal_url").alias("portal_key")
 
 
 def read_stream(
@@ -183,12 +185,12 @@ def recompute_touched(
     spark = stream.sparkSession
 
     def step(batch: DataFrame, epoch: int) -> None:
-        tagged = batch.select("*", PORTAL_KEY, F.lit(epoch).alias("epoch"))
+        tagged = batch.select("*", portal_key(), F.lit(epoch).alias("epoch"))
         _overwrite_by(tagged, landing, ["run_id", "portal_key", "epoch"])
         touched = tagged.select("run_id", "portal_key").distinct().checkpoint(eager=True)
         landed = spark.read.parquet(landing).join(touched, ["run_id", "portal_key"], "left_semi")
         result = compute(landed.drop("portal_key", "epoch"))
-        rows = result.select("*", PORTAL_KEY, F.lit(True).alias("_row"))
+        rows = result.select("*", portal_key(), F.lit(True).alias("_row"))
         markers = touched.select(
             *[
                 F.col(f.name) if f.name in ("run_id", "portal_key")
