@@ -20,6 +20,10 @@ STEPS = {
     "count_resources_by_format_lossless": [
         "good_calls", "listing", "isolate_portal_failures", "resource_listing",
     ],
+    "kept_datasets": ["good_calls", "listing", "isolate_portal_failures"],
+    "flatten_datasets": ["good_calls", "listing", "isolate_portal_failures", "kept_datasets"],
+    "latest_dataset_versions": ["good_calls"],
+    "dataset_changes_between_runs": ["good_calls", "listing"],
 }
 
 
