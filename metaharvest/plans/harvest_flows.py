@@ -20,7 +20,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from metaharvest.operators import flatten, harvest, promote, search
 from metaharvest.schemas import CATALOG, CATALOG_COLUMNS, DOCUMENT_FIELDS, STAGING, STAGING_COLUMNS
-from metaharvest.sources.calls import parse_calls
+from metaharvest.sources.calls import land_parsed_calls
 from metaharvest.sources.lines import lines_under
 
 BATCH_KEYS = ["run_id", "call_id"]
@@ -47,7 +47,7 @@ def kept_datasets(
 ) -> tuple[DataFrame, DataFrame]:
     """Fetches kept by failure isolation (for the listed portals), and failures."""
     calls = api_calls if portals is None else replay_calls(portals, api_calls)
-    return harvest.isolate_portal_failures(parse_calls(calls), limit)
+    return harvest.isolate_portal_failures(land_parsed_calls(calls), limit)
 
 
 def _ddl(schema: StructType) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metaharvest.operators import flatten, harvest
-from metaharvest.sources.calls import parse_calls
+from metaharvest.sources.calls import land_parsed_calls
 from metaharvest.sources.lines import lines_under
 
 
@@ -23,7 +23,7 @@ def portal_resource_listing(
         "path", "line_no", F.col("line").alias("portal_url")
     )
     calls = api_calls.join(lines.select("portal_url").distinct(), "portal_url", "left_semi")
-    kept, _ = harvest.isolate_portal_failures(parse_calls(calls), limit)
+    kept, _ = harvest.isolate_portal_failures(land_parsed_calls(calls), limit)
     resources = flatten.resource_listing(kept, extra=["run_id"])
     return lines.join(resources, "portal_url").select(
         "path", "line_no", "run_id", "call_id", "dataset_name", "pos",

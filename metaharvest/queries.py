@@ -24,7 +24,7 @@ def _catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _parsed_calls(spark: SparkSession, folder: str) -> DataFrame:
-    return calls_src.parse_calls(load_table(spark, folder, "api_calls"))
+    return calls_src.land_parsed_calls(load_table(spark, folder, "api_calls"))
 
 
 def _kept_datasets(spark: SparkSession, folder: str, limit: int | None = None) -> DataFrame:
@@ -411,7 +411,7 @@ def portal_dataset_listing(spark: SparkSession, folder: str) -> DataFrame:
     calls = load_table(spark, folder, "api_calls")
     portal = busiest_portal(calls)
     kept, _ = harvest.isolate_portal_failures(
-        calls_src.parse_calls(calls.filter(F.col("portal_url") == portal)), 1000
+        calls_src.land_parsed_calls(calls.filter(F.col("portal_url") == portal)), 1000
     )
     return flatten.dataset_listing(kept)
 

@@ -55,6 +55,24 @@ def parse_calls(calls: DataFrame) -> DataFrame:
     )
 
 
+def land_parsed_calls(calls: DataFrame, folder: str | None = None) -> DataFrame:
+    """Parse every body once and land the compact typed rows as Parquet.
+
+    Harvest jobs read the calls several times (listing, fetches, failures,
+    cut-offs); without a landing each read would parse the raw bodies again.
+    The landing keeps only the pruned fields, and later scans read just the
+    columns and nested fields they use. It lives in ``folder`` (default: a
+    new folder below the shared checkpoint folder), so a lost executor
+    recovers it from storage rather than by re-parsing.
+    """
+    from metaharvest.workspace import scratch_dir
+
+    spark = calls.sparkSession
+    folder = folder or scratch_dir(spark, "parsed-calls")
+    parse_calls(calls).write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def parse_datasets(calls: DataFrame) -> DataFrame:
     """Typed dataset rows (one per good ``package_show`` call) with their call keys."""
     parsed = calls if "dataset" in calls.columns else parse_calls(calls)
