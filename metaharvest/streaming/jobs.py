@@ -90,8 +90,9 @@ def stream_hourly_call_counts(stream: DataFrame, sink: str, checkpoint: str) ->
     after each batch.
     """
     calls = parse_calls(stream.dropDuplicates(["call_id"]))
+    # window() aligns hours to the epoch, i.e. UTC, whatever the session time zone
     counts = calls.groupBy(
-        "portal_url", "action", F.date_trunc("hour", "fetched_at").alias("window_start")
+        "portal_url", "action", F.window("fetched_at", "1 hour").start.alias("window_start")
     ).agg(F.count("*").alias("calls"), F.count_if(~F.col("good")).alias("failed"))
 
     def write(batch: DataFrame, epoch: int) -> None:

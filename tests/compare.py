@@ -29,7 +29,15 @@ def _norm(v):
 
 
 def spark_rows(df) -> list[tuple]:
-    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=repr)
+    """Rows as sorted tuples; maps are collected as entry lists to keep their order."""
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import MapType
+
+    cols = [
+        F.map_entries(f.name).alias(f.name) if isinstance(f.dataType, MapType) else F.col(f.name)
+        for f in df.schema.fields
+    ]
+    return sorted((tuple(_norm(x) for x in r) for r in df.select(*cols).collect()), key=repr)
 
 
 def duck_rows(sql: str, folder: str) -> list[tuple]:

@@ -87,7 +87,8 @@ def test_promoted_maps(spark):
     maps = {r.id: r.resources for r in cat.collect()}
     assert "e9" not in maps
     assert maps["e-2"] == {"CSV": "http://d.example.de/4", "csv": "http://c.example.uk/3"}
-    assert list(maps["e-2"]) == ["CSV", "csv"]
+    order = cat.filter("id = 'e-2'").select(F.map_keys("resources")).first()[0]
+    assert order == ["CSV", "csv"]
     assert maps["e-3"] == {"": None}
     assert maps["e-4"] == {"null": "null"}
     assert maps["e-5"] == {"esri": "shape http://e.example.org/5"}
