@@ -583,3 +583,20 @@ def stream_harvest_to_staging(spark: SparkSession, folder: str) -> DataFrame:
         _stream_of(spark, folder, "api_calls"), f"{work}/landing", f"{work}/out",
         f"{work}/checkpoint", jobs.staging_rows_of))
     return jobs.read_recomputed(spark, f"{work}/out").select("call_id", *STAGING_COLUMNS)
+
+
+def list_datasets(spark: SparkSession, folder: str) -> DataFrame:
+    """Dataset names of every good list page, per run and portal, with positions."""
+    return calls_src.list_datasets(_parsed_calls(spark, folder)).select(
+        "run_id", "portal_url", "pos", "dataset_name"
+    )
+
+
+def parse_datasets(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed dataset rows of every good fetch (no failure isolation)."""
+    parsed = calls_src.parse_datasets(_parsed_calls(spark, folder))
+    return parsed.select(
+        "call_id", "run_id", "portal_url", "dataset_name", "fetched_at",
+        *[F.col(f"dataset.{c}").alias(c) for c in
+          ["id", "name", "title", "author", "license_title", "organization", "groups", "tags", "resources"]],
+    ).dropDuplicates(["call_id"])
