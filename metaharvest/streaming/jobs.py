@@ -82,89 +82,86 @@ def stream_dedupe_calls(stream: DataFrame, sink: str, checkpoint: str) -> Stream
     )
 
 
+def replace_keys(
+    spark: SparkSession, updates: DataFrame, sink: str, key: list[str], buckets: int = 64
+) -> None:
+    """Replace the rows of ``sink`` whose ``key`` appears in ``updates``.
+
+    The sink is partitioned by a hash bucket of the key; only the buckets an
+    update touches are read, merged and rewritten (dynamic partition
+    overwrite). The merge is a pure replacement, so a micro-batch replayed
+    after a failure writes the same result again.
+    """
+    bucket = F.pmod(F.xxhash64(*key), F.lit(buckets)).alias("bucket")
+    updates = updates.select("*", bucket)
+    touched = [r.bucket for r in updates.select("bucket").distinct().collect()]
+    try:
+        old = spark.read.parquet(sink).filter(F.col("bucket").isin(touched))
+        merged = old.join(updates.select(*key), key, "left_anti").unionByName(updates)
+        # the merge reads the folder it replaces: materialise it first
+        merged = merged.checkpoint(eager=True)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            raise
+        merged = updates
+    _overwrite_by(merged, sink, ["bucket"])
+
+
+def read_keyed(spark: SparkSession, sink: str) -> DataFrame:
+    """Rows maintained by :func:`replace_keys`."""
+    return spark.read.parquet(sink).drop("bucket")
+
+
+def _keyed_sink(counts: DataFrame, sink: str, checkpoint: str, key: list[str]) -> StreamingQuery:
+    spark = counts.sparkSession
+
+    def merge(batch: DataFrame, epoch: int) -> None:
+        replace_keys(spark, batch, sink, key)
+
+    return (
+        counts.writeStream.outputMode("update")
+        .foreachBatch(merge)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
 def stream_hourly_call_counts(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
     """Calls and failures per portal, action and UTC hour of ``fetched_at``.
 
-    Replays are removed first; the counts are kept in state and the whole
-    (small, one row per portal-action-hour) result replaces the sink table
-    after each batch.
+    Replays are removed first. Late rows count in their own hour, so there is
+    no watermark; each micro-batch emits only the changed counts, which
+    replace their keys in the sink.
     """
     calls = parse_calls(stream.dropDuplicates(["call_id"]))
     # window() aligns hours to the epoch, i.e. UTC, whatever the session time zone
     counts = calls.groupBy(
         "portal_url", "action", F.window("fetched_at", "1 hour").start.alias("window_start")
     ).agg(F.count("*").alias("calls"), F.count_if(~F.col("good")).alias("failed"))
-
-    def write(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(sink)
-
-    return (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    return _keyed_sink(counts, sink, checkpoint, ["portal_url", "action", "window_start"])
 
 
 def stream_country_counts(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
     """Running resource-entry counts per country over catalog rows."""
     urls = stream.select(F.explode(F.map_values("resources")).alias("url"))
     counts = urls.select(country_of_url("url").alias("country")).groupBy("country").count()
-
-    def write(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(sink)
-
-    return (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    return _keyed_sink(counts, sink, checkpoint, ["country"])
 
 
 INDEX_ORDER = ["batch_id", "line_no", "pos", "write_id"]
 
 
 def stream_index_upserts(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
-    """Latest write per ``doc_id`` (by batch, line, position, write id).
+    """Latest write per ``doc_id`` (by batch, line, position, then write id).
 
-    Updated ids of each micro-batch are merged into the index partitions of
-    their hash bucket; the merge keeps the maximum, so replays change nothing.
+    The state keeps the running latest write of every id; each micro-batch
+    emits the ids it changed, which replace their rows in the index.
     """
     latest = stream.groupBy("doc_id").agg(
-        F.max_by(F.struct("batch_id", "write_id", "source", *INDEX_ORDER[1:3]),
-                 F.struct(*INDEX_ORDER)).alias("w")
-    )
-    spark = stream.sparkSession
-
-    def merge(batch: DataFrame, epoch: int) -> None:
-        updates = batch.select(
-            "doc_id", "w.batch_id", "w.write_id", "w.source", "w.line_no", "w.pos",
-            (F.abs(F.xxhash64("doc_id")) % 64).alias("bucket"),
-        )
-        buckets = [r.bucket for r in updates.select("bucket").distinct().collect()]
-        try:
-            old = spark.read.parquet(sink).filter(F.col("bucket").isin(buckets))
-            merged = old.unionByName(updates)
-        except Exception:
-            merged = updates
-        best = merged.groupBy("doc_id", "bucket").agg(
-            F.max_by(F.struct("batch_id", "write_id", "source", "line_no", "pos"),
-                     F.struct("batch_id", "line_no", "pos", "write_id")).alias("w")
-        ).select("doc_id", "w.*", "bucket")
-        # the merge reads the sink it replaces, so materialise it in the
-        # shared checkpoint folder first
-        _overwrite_by(best.checkpoint(eager=True), sink, ["bucket"])
-
-    return (
-        latest.writeStream.outputMode("update")
-        .foreachBatch(merge)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+        F.max_by(F.struct("batch_id", "write_id", "source"), F.struct(*INDEX_ORDER)).alias("w")
+    ).select("doc_id", "w.*")
+    return _keyed_sink(latest, sink, checkpoint, ["doc_id"])
 
 
 def recompute_touched(
