@@ -24,30 +24,36 @@ def shared_url_edges(catalog: DataFrame) -> DataFrame:
 
 
 def connected_components(
-    nodes: DataFrame, edges: DataFrame, max_rounds: int = 100
+    nodes: DataFrame, edges: DataFrame, max_rounds: int = 64
 ) -> DataFrame:
     """Label each node with the smallest node of its component.
 
-    ``nodes`` has ``id``; ``edges`` has ``id`` and ``url`` (a hub key). The
-    loop runs until no label changes; ``max_rounds`` only guards against a
-    bug and raises instead of returning a partial answer.
+    ``nodes`` has ``id``; ``edges`` has ``id`` and ``url`` (a hub key). Each
+    round propagates the smallest label through the hubs and then jumps
+    labels (a node takes the label of its label), which halves the length
+    of label chains, so long chains of mirrors converge in a logarithmic
+    number of rounds. The loop runs until no label changes; ``max_rounds``
+    only guards against a bug and raises instead of returning a partial
+    answer.
     """
     labels = cut_lineage(nodes.select("id").distinct().withColumn("label", F.col("id")))
     for _ in range(max_rounds):
-        hub = (
-            edges.join(labels, "id")
-            .groupBy("url")
-            .agg(F.min("label").alias("hub_label"))
-        )
+        hub = edges.join(labels, "id").groupBy("url").agg(F.min("label").alias("hub_label"))
         offer = edges.join(hub, "url").groupBy("id").agg(F.min("hub_label").alias("offer"))
-        updated = labels.join(offer, "id", "left").select(
+        spread = labels.join(offer, "id", "left").select(
+            "id",
+            F.least("label", F.coalesce("offer", "label")).alias("label"),
+            F.col("label").alias("before"),
+        )
+        targets = spread.select(F.col("id").alias("target"), F.col("label").alias("target_label"))
+        jumped = spread.join(targets, spread["label"] == targets["target"], "left").select(
             "id",
-            F.when(F.col("offer") < F.col("label"), F.col("offer")).otherwise(F.col("label")).alias("label"),
-            (F.col("offer") < F.col("label")).alias("changed"),
+            F.least("label", F.coalesce("target_label", "label")).alias("label"),
+            "before",
         )
-        updated = cut_lineage(updated)
-        changed = updated.filter(F.col("changed")).limit(1).count()
-        labels = updated.select("id", "label")
+        jumped = cut_lineage(jumped.withColumn("changed", F.col("label") < F.col("before")))
+        changed = jumped.filter(F.col("changed")).limit(1).count()
+        labels = jumped.select("id", "label")
         if changed == 0:
             return labels
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")
