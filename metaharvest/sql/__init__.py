@@ -22,6 +22,7 @@ STEPS = {
     ],
     "kept_datasets": ["good_calls", "listing", "isolate_portal_failures"],
     "flatten_datasets": ["good_calls", "listing", "isolate_portal_failures", "kept_datasets"],
+    "flatten_single_portal": ["good_calls", "listing", "isolate_portal_failures", "kept_datasets"],
     "latest_dataset_versions": ["good_calls"],
     "list_datasets": ["good_calls", "listing"],
     "dataset_changes_between_runs": ["good_calls", "listing"],
