@@ -2,7 +2,7 @@
 
 Each ``<name>.sql`` file states one result over the input tables registered
 as views under their own names. Some statements build on shared steps
-(``good_calls``, ``listing`` and other results); :func:`reference_sql`
+(``good_calls``, ``listing`` and other results); :func:`duckdb_statement`
 inlines those as common table expressions so every statement stands alone.
 """
 
@@ -42,7 +42,7 @@ def available() -> list[str]:
     )
 
 
-def reference_sql(name: str) -> str:
+def duckdb_statement(name: str) -> str:
     """A self-contained DuckDB statement for ``name``."""
     main = _text(name)
     steps = [f"{step} AS ({_text(step)})" for step in STEPS.get(name, [])]
