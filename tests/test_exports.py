@@ -49,9 +49,9 @@ def test_bulk_export_keeps_nulls_and_ids_outside(spark, tmp_path):
     assert doc["title"] is None and doc["groups"] == [] and doc["organization"] == ""
     assert doc["resources"] == [{"description": "café", "format": "CSV", "url": None}]
     written = [r.value for r in spark.read.text(str(tmp_path / "bulk")).collect()]
-    action = json.loads(written[0])
-    assert action == {"index": {"_index": "datasets", "_id": "x-1"}}
-    assert "café" in written[1]
+    assert len(written) == 1 and "café" in written[0]
+    line = json.loads(written[0])
+    assert line["_index"] == "datasets" and line["_id"] == "x-1" and line["_source"] == doc
 
 
 def test_quarantine(spark, tmp_path):
