@@ -69,10 +69,20 @@ def land_parsed_calls(calls: DataFrame, folder: str | None = None) -> DataFrame:
 
     spark = calls.sparkSession
     folder = folder or scratch_dir(spark, "parsed-calls")
-    parse_calls(calls).write.mode("overwrite").parquet(folder)
+    parse_calls(spread_small_input(calls)).write.mode("overwrite").parquet(folder)
     return spark.read.parquet(folder)
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster when its scan has fewer partitions
+    than cores (a few large files or row groups), so CPU-heavy parsing runs on
+    every core. Inputs of many files are left as they are: no shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def parse_datasets(calls: DataFrame) -> DataFrame:
     """Typed dataset rows (one per good ``package_show`` call) with their call keys."""
     parsed = calls if "dataset" in calls.columns else parse_calls(calls)
