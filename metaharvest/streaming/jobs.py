@@ -173,7 +173,7 @@ def recompute_touched(
 ) -> StreamingQuery:
     """Land calls by (run, portal key, batch) and recompute touched portal-runs.
 
-    ``compute`` maps the landed calls of some portal-runs to result rows
+    ``compute`` maps the landed (parsed) calls of some portal-runs to result rows
     holding ``run_id`` and ``portal_url``. Results are stored partitioned by
     ``(run_id, portal_key)`` and each touched partition is replaced whole.
     Every replaced partition also gets one marker row (``_row`` false), so
@@ -183,7 +183,8 @@ def recompute_touched(
     spark = stream.sparkSession
 
     def step(batch: DataFrame, epoch: int) -> None:
-        tagged = batch.select("*", portal_key(), F.lit(epoch).alias("epoch"))
+        # bodies are parsed once, here; recomputations read the compact rows
+        tagged = parse_calls(batch).select("*", portal_key(), F.lit(epoch).alias("epoch"))
         _overwrite_by(tagged, landing, ["run_id", "portal_key", "epoch"])
         touched = tagged.select("run_id", "portal_key").distinct().checkpoint(eager=True)
         landed = spark.read.parquet(landing).join(touched, ["run_id", "portal_key"], "left_semi")
@@ -215,10 +216,12 @@ def read_recomputed(spark: SparkSession, sink: str) -> DataFrame:
     return rows.withColumn("run_id", F.col("run_id").cast("bigint"))
 
 
-def portal_failures_of(calls: DataFrame) -> DataFrame:
-    return harvest.portal_failures(parse_calls(dedupe_calls(calls)))
+def portal_failures_of(parsed: DataFrame) -> DataFrame:
+    """Failure report rows of some portal-runs, from their parsed calls."""
+    return harvest.portal_failures(dedupe_calls(parsed))
 
 
-def staging_rows_of(calls: DataFrame) -> DataFrame:
-    kept, _ = harvest.isolate_portal_failures(parse_calls(calls))
+def staging_rows_of(parsed: DataFrame) -> DataFrame:
+    """Staging rows of some portal-runs, from their parsed calls."""
+    kept, _ = harvest.isolate_portal_failures(parsed)
     return flatten.flatten_datasets(kept, keep=["call_id", "run_id", "portal_url"])
