@@ -118,14 +118,23 @@ def committed_runs(spark: SparkSession, tables: LoadTables) -> set[int]:
 
 
 def land_batches(batches: DataFrame, tables: LoadTables) -> DataFrame:
-    """Land the flattened batches once, partitioned by run; a rewrite is idempotent."""
+    """Land the batches of uncommitted runs, partitioned by run.
+
+    Committed runs keep the batch they were loaded from (dynamic partition
+    overwrite leaves their folders alone); an uncommitted run's batch is
+    replaced, so landing again is idempotent.
+    """
+    spark = batches.sparkSession
+    done = sorted(committed_runs(spark, tables))
+    if done:
+        batches = batches.filter(~F.col("run_id").isin(done))
     (
         batches.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_id")
         .parquet(tables.batches)
     )
-    return batches.sparkSession.read.parquet(tables.batches)
+    return spark.read.parquet(tables.batches)
 
 
 def load_batches(
