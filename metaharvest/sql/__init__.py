@@ -26,6 +26,16 @@ STEPS = {
     "latest_dataset_versions": ["good_calls"],
     "list_datasets": ["good_calls", "listing"],
     "dataset_changes_between_runs": ["good_calls", "listing"],
+    "overwrite_table_with_limit": ["load_delimited"],
+    "delimited_table_roundtrip": ["load_delimited"],
+    "stream_hourly_call_counts": ["good_calls"],
+}
+
+# Jobs whose result equals another job's, stated by that job's statement.
+SAME_AS = {
+    "stream_index_upserts": "upsert_documents",
+    "stream_portal_failures": "portal_failures",
+    "stream_harvest_to_staging": "flatten_datasets",
 }
 
 
@@ -36,14 +46,14 @@ def _text(name: str) -> str:
 
 
 def available() -> list[str]:
-    """Names of the statements shipped with the package."""
-    return sorted(
-        p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql")
-    )
+    """Names of the statements shipped with the package (including aliases)."""
+    files = {p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql")}
+    return sorted(files | set(SAME_AS))
 
 
 def duckdb_statement(name: str) -> str:
     """A self-contained DuckDB statement for ``name``."""
+    name = SAME_AS.get(name, name)
     main = _text(name)
     steps = [f"{step} AS ({_text(step)})" for step in STEPS.get(name, [])]
     if not steps:
