@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from metaharvest.operators import flatten, harvest, promote, search
+from metaharvest.plans.merge import merge_latest, read_merged
 from metaharvest.schemas import CATALOG, CATALOG_COLUMNS, DOCUMENT_FIELDS, STAGING, STAGING_COLUMNS
 from metaharvest.sources.calls import land_parsed_calls
 from metaharvest.sources.lines import lines_under
@@ -265,40 +266,16 @@ def upsert_index(spark: SparkSession, incoming: DataFrame, index_dir: str) -> Da
     """Merge ``incoming`` documents into the index stored at ``index_dir``.
 
     The latest document per id (by ``fetched_at``, then ``call_id``) wins.
-    Each merge writes a new version folder and a pointer file naming it, so
-    readers never see a half-written index and a repeated merge changes
-    nothing.
+    Only the hash buckets holding incoming ids are rewritten, and a repeated
+    merge changes nothing.
     """
-    current = read_index(spark, index_dir)
-    merged = incoming if current is None else current.unionByName(incoming)
-    latest = search.latest_per_key(merged, ["doc_id"], ["fetched_at", "call_id"])
-    version = _next_version(spark, index_dir)
-    latest.write.mode("overwrite").parquet(f"{index_dir}/v{version:06d}")
-    spark.createDataFrame([(version,)], "version int").coalesce(1).write.mode("overwrite").json(
-        f"{index_dir}/current"
-    )
+    merge_latest(spark, incoming, index_dir, ["doc_id"], ["fetched_at", "call_id"])
     return read_index(spark, index_dir)
 
 
-def _current_version(spark: SparkSession, index_dir: str) -> int | None:
-    try:
-        rows = spark.read.schema("version int").json(f"{index_dir}/current").collect()
-    except Exception:
-        return None
-    return rows[0].version if rows else None
-
-
-def _next_version(spark: SparkSession, index_dir: str) -> int:
-    current = _current_version(spark, index_dir)
-    return 0 if current is None else current + 1
-
-
-def read_index(spark: SparkSession, index_dir: str) -> DataFrame | None:
-    """The current index version, or None before the first merge."""
-    version = _current_version(spark, index_dir)
-    if version is None:
-        return None
-    return spark.read.parquet(f"{index_dir}/v{version:06d}")
+def read_index(spark: SparkSession, index_dir: str) -> DataFrame:
+    """The current index."""
+    return read_merged(spark, index_dir)
 
 
 def documents_of(kept: DataFrame) -> DataFrame:

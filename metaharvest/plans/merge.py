@@ -1,0 +1,74 @@
+"""Keyed merges into Parquet folders partitioned by a hash bucket of the key.
+
+Only the buckets an update touches are read, merged and rewritten (dynamic
+partition overwrite); untouched buckets are never read. Both merges are pure
+functions of (old rows, updates), so repeating a merge after a failure, or
+applying the same updates twice, leaves the same result.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def _bucketed(updates: DataFrame, key: list[str], buckets: int) -> DataFrame:
+    return updates.select("*", F.pmod(F.xxhash64(*key), F.lit(buckets)).alias("bucket"))
+
+
+def _touched_old(spark: SparkSession, sink: str, updates: DataFrame) -> DataFrame | None:
+    touched = [r.bucket for r in updates.select("bucket").distinct().collect()]
+    try:
+        return spark.read.parquet(sink).filter(F.col("bucket").isin(touched))
+    except Exception as exc:
+        # a folder that was never written (absent, or created empty)
+        if any(m in str(exc) for m in ("PATH_NOT_FOUND", "does not exist", "UNABLE_TO_INFER_SCHEMA")):
+            return None
+        raise
+
+
+def _write(merged: DataFrame, sink: str) -> None:
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket")
+        .parquet(sink)
+    )
+
+
+def replace_keys(
+    spark: SparkSession, updates: DataFrame, sink: str, key: list[str], buckets: int = 64
+) -> None:
+    """Rows of ``updates`` replace the rows of ``sink`` with the same ``key``."""
+    updates = _bucketed(updates, key, buckets)
+    old = _touched_old(spark, sink, updates)
+    if old is None:
+        _write(updates, sink)
+        return
+    merged = old.join(updates.select(*key), key, "left_anti").unionByName(updates)
+    # the merge reads the folder it replaces: materialise it in the shared checkpoint folder
+    _write(merged.checkpoint(eager=True), sink)
+
+
+def merge_latest(
+    spark: SparkSession,
+    updates: DataFrame,
+    sink: str,
+    key: list[str],
+    order: list[str],
+    buckets: int = 64,
+) -> None:
+    """Keep, per ``key``, the row with the greatest ``order`` among old rows and updates."""
+    updates = _bucketed(updates, key, buckets)
+    old = _touched_old(spark, sink, updates)
+    rows = updates if old is None else old.unionByName(updates)
+    rest = [c for c in rows.columns if c not in key]
+    latest = rows.groupBy(*key).agg(F.max_by(F.struct(*rest), F.struct(*order)).alias("r")).select(
+        *key, "r.*"
+    )
+    _write(latest if old is None else latest.checkpoint(eager=True), sink)
+
+
+def read_merged(spark: SparkSession, sink: str) -> DataFrame:
+    """Rows of a merged folder (without the bucket column)."""
+    return spark.read.parquet(sink).drop("bucket")

@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from metaharvest.functions import country_of_url
 from metaharvest.operators import flatten, harvest
+from metaharvest.plans.merge import read_merged, replace_keys
 from metaharvest.sources.calls import dedupe_calls, parse_calls
 
 def portal_key():
@@ -82,34 +83,9 @@ def stream_dedupe_calls(stream: DataFrame, sink: str, checkpoint: str) -> Stream
     )
 
 
-def replace_keys(
-    spark: SparkSession, updates: DataFrame, sink: str, key: list[str], buckets: int = 64
-) -> None:
-    """Replace the rows of ``sink`` whose ``key`` appears in ``updates``.
-
-    The sink is partitioned by a hash bucket of the key; only the buckets an
-    update touches are read, merged and rewritten (dynamic partition
-    overwrite). The merge is a pure replacement, so a micro-batch replayed
-    after a failure writes the same result again.
-    """
-    bucket = F.pmod(F.xxhash64(*key), F.lit(buckets)).alias("bucket")
-    updates = updates.select("*", bucket)
-    touched = [r.bucket for r in updates.select("bucket").distinct().collect()]
-    try:
-        old = spark.read.parquet(sink).filter(F.col("bucket").isin(touched))
-        merged = old.join(updates.select(*key), key, "left_anti").unionByName(updates)
-        # the merge reads the folder it replaces: materialise it first
-        merged = merged.checkpoint(eager=True)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        merged = updates
-    _overwrite_by(merged, sink, ["bucket"])
-
-
 def read_keyed(spark: SparkSession, sink: str) -> DataFrame:
-    """Rows maintained by :func:`replace_keys`."""
-    return spark.read.parquet(sink).drop("bucket")
+    """Rows maintained by a keyed streaming sink."""
+    return read_merged(spark, sink)
 
 
 def _keyed_sink(counts: DataFrame, sink: str, checkpoint: str, key: list[str]) -> StreamingQuery:
