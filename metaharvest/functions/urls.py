@@ -25,9 +25,22 @@ def host_tld(host: ColumnOrName) -> Column:
     return F.substring_index(F.regexp_replace(_col(host), r"\.+\z", ""), ".", -1)
 
 
+_MAPS: dict[tuple[int, str], Column] = {}
+
+
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _country_map(spark: SparkSession | None) -> Column:
-    names = country_names(spark)
-    return F.create_map(*[F.lit(x) for x in chain.from_iterable(sorted(names.items()))])
+    """The code-to-name table as one literal map expression (built once per session)."""
+    spark = spark or SparkSession.getActiveSession()
+    key = (id(spark.sparkContext), spark.sparkContext.applicationId)
+    if key not in _MAPS:
+        names = country_names(spark)
+        pairs = ", ".join(_sql_text(x) for x in chain.from_iterable(sorted(names.items())))
+        _MAPS[key] = F.expr(f"map({pairs})")
+    return _MAPS[key]
 
 
 def tld_country(tld: ColumnOrName, spark: SparkSession | None = None) -> Column:
