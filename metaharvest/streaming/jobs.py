@@ -1,15 +1,18 @@
 """Streaming versions of the harvest, index and analytics jobs.
 
 Every job keeps its progress in a checkpoint folder, so a stopped query
-restarts where it left off. Sinks are idempotent per micro-batch: batches
-are written with dynamic partition overwrite keyed by the batch id (or by
-the keys they recompute), so a micro-batch replayed after a failure
-replaces its own output instead of adding to it.
+restarts where it left off. Sinks are idempotent per micro-batch: outputs
+are replaced by key or by partition (dynamic partition overwrite), so a
+micro-batch replayed after a failure replaces its own output instead of
+adding to it.
+
+Running aggregates (counts, latest index writes) emit only the keys a
+micro-batch changed, which replace their rows in hash-bucketed sinks.
 
 Jobs whose result depends on a whole portal-run (failure reports, staging
-rows) land the raw calls partitioned by ``(run_id, portal_key)`` and, after
-each micro-batch, recompute only the portal-runs that batch touched; the
-recomputation reads just those partitions. Late and replayed rows are
+rows) parse each micro-batch once, land it partitioned by
+``(run_id, portal_key, batch)``, and recompute only the portal-runs that
+batch touched, reading just those partitions. Late and replayed rows are
 therefore handled exactly as in the batch jobs.
 """
 
@@ -26,6 +29,7 @@ from metaharvest.operators import flatten, harvest
 from metaharvest.plans.merge import read_merged, replace_keys
 from metaharvest.sources.calls import dedupe_calls, parse_calls
 
+
 def portal_key():
     """Stable 64-bit hash of the portal URL, used as a partition value."""
     return F.xxhash64("portal_url").alias("portal_key")
@@ -163,7 +167,10 @@ def recompute_touched(
         tagged = parse_calls(batch).select("*", portal_key(), F.lit(epoch).alias("epoch"))
         _overwrite_by(tagged, landing, ["run_id", "portal_key", "epoch"])
         touched = tagged.select("run_id", "portal_key").distinct().checkpoint(eager=True)
-        landed = spark.read.parquet(landing).join(touched, ["run_id", "portal_key"], "left_semi")
+        # read only the touched partition folders: no listing of the whole landing
+        pairs = touched.collect()
+        paths = [f"{landing}/run_id={r.run_id}/portal_key={r.portal_key}" for r in pairs]
+        landed = spark.read.option("basePath", landing).parquet(*paths) if paths else tagged.limit(0)
         result = compute(landed.drop("portal_key", "epoch"))
         rows = result.select("*", portal_key(), F.lit(True).alias("_row"))
         markers = touched.select(
