@@ -168,3 +168,25 @@ def portal_harvest_summary(parsed: DataFrame) -> DataFrame:
 def limit_per_portal(kept: DataFrame, limit: int, offset: int = 0) -> DataFrame:
     """The kept fetches at listing positions ``offset <= pos < offset + limit``."""
     return kept.filter((F.col("pos") >= offset) & (F.col("pos") < offset + limit))
+
+
+def portal_availability(parsed: DataFrame) -> DataFrame:
+    """Per portal across runs: how often its harvest worked.
+
+    ``runs`` (runs with any call), ``dead_runs`` (a failed list call),
+    ``cut_runs`` (listing fine, a fetch failed), ``clean_runs`` (no failed
+    call), ``kept`` (fetches kept over all runs) and ``last_clean_run``.
+    Built from the per-run summary and failure report, which hold one row
+    per portal-run, so the final grouping is small.
+    """
+    summary = portal_harvest_summary(parsed)
+    failures = portal_failures(parsed).select(*PORTAL_RUN, "action")
+    runs = summary.join(failures, PORTAL_RUN, "left")
+    return runs.groupBy("portal_url").agg(
+        F.count("*").alias("runs"),
+        F.count_if(F.col("action") == LIST).alias("dead_runs"),
+        F.count_if(F.col("action") == SHOW).alias("cut_runs"),
+        F.count_if(F.col("action").isNull()).alias("clean_runs"),
+        F.sum("kept").cast("bigint").alias("kept"),
+        F.max(F.when(F.col("action").isNull(), F.col("run_id"))).alias("last_clean_run"),
+    )

@@ -135,6 +135,11 @@ def portal_harvest_summary(spark: SparkSession, folder: str) -> DataFrame:
     return harvest.portal_harvest_summary(_parsed_calls(spark, folder))
 
 
+def portal_availability(spark: SparkSession, folder: str) -> DataFrame:
+    """Per portal across runs: dead, cut and clean harvests and datasets kept."""
+    return harvest.portal_availability(_parsed_calls(spark, folder))
+
+
 def paginate_dataset_lists(spark: SparkSession, folder: str) -> DataFrame:
     """Complete dataset listings assembled from list pages."""
     return calls_src.paginate_dataset_lists(_parsed_calls(spark, folder))

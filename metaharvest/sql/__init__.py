@@ -29,6 +29,9 @@ STEPS = {
     "overwrite_table_with_limit": ["load_delimited"],
     "delimited_table_roundtrip": ["load_delimited"],
     "stream_hourly_call_counts": ["good_calls"],
+    "portal_availability": [
+        "good_calls", "listing", "isolate_portal_failures", "portal_harvest_summary", "portal_failures",
+    ],
 }
 
 # Jobs whose result equals another job's, stated by that job's statement.
