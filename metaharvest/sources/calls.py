@@ -28,6 +28,19 @@ def dedupe_calls(calls: DataFrame) -> DataFrame:
     return calls.dropDuplicates(["call_id"])
 
 
+# Strict JSON: no single-quoted strings and no NaN/Infinity literals.
+JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def ends_as_object(body: Column) -> Column:
+    """The body ends with the closing brace of its object (trailing white space allowed).
+
+    The parser stops after the first value, so text after the object would
+    otherwise go unnoticed; only the last characters are inspected.
+    """
+    return F.regexp_like(F.substring(body, -64, 64), F.lit(r"\}\s*\z"))
+
+
 def good_call(status: Column, success: Column) -> Column:
     return F.coalesce(status == 200, F.lit(False)) & F.coalesce(success, F.lit(False))
 
@@ -41,10 +54,11 @@ def parse_calls(calls: DataFrame) -> DataFrame:
     failed. The raw body is dropped.
     """
     action = F.col("action")
+    whole = ends_as_object(F.col("body"))
     parsed = calls.select(
         *CALL_COLUMNS,
-        F.when(action == SHOW, F.from_json("body", SHOW_ENVELOPE)).alias("_show"),
-        F.when(action == LIST, F.from_json("body", LIST_ENVELOPE)).alias("_list"),
+        F.when((action == SHOW) & whole, F.from_json("body", SHOW_ENVELOPE, JSON_OPTIONS)).alias("_show"),
+        F.when((action == LIST) & whole, F.from_json("body", LIST_ENVELOPE, JSON_OPTIONS)).alias("_list"),
     )
     success = F.coalesce(F.col("_show.success"), F.col("_list.success"))
     return parsed.select(

@@ -130,5 +130,8 @@ def test_bodies_that_fail(spark):
     c.show(1, "http://p/", "a", body=json.dumps({"success": False}))
     c.show(1, "http://p/", "a", status=404, body=json.dumps({"success": True, "result": {}}))
     c.show(1, "http://p/", "a", error="Read timed out")
+    c.show(1, "http://p/", "a", body="{'success': true, 'result': {}}")
+    c.show(1, "http://p/", "a", body='{"success": true, "result": {}} <!-- cached -->')
+    c.show(1, "http://p/", "a", body='{"success": true, "result": {"id": "a-1"}}\n')
     good = [r.good for r in parse_calls(c.frame(spark)).orderBy("call_id").collect()]
-    assert good == [True, False, False, False, False, False, False]
+    assert good == [True, False, False, False, False, False, False, False, False, True]
