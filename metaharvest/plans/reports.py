@@ -62,7 +62,8 @@ def resource_link_filter(lines: DataFrame, out_path: str) -> DataFrame:
     and ``line``. The written text keeps the same order.
     """
     kept = filter_link_lines(lines).select("line_no", "line")
+    # line numbers are unique within a file, so the numbering is deterministic
+    # and the returned rows equal the written ones without caching
     numbered = sequential_positions(kept, ["line_no"], "out_no").select("out_no", "line")
-    numbered = numbered.persist()
     numbered.orderBy("out_no").select("line").write.mode("overwrite").text(out_path)
     return numbered
