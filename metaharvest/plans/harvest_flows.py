@@ -211,6 +211,35 @@ def harvest_catalog_load(
     return _load(spark, kept, flatten.flatten_datasets, tables, stop_after), failures
 
 
+def live_harvest_catalog_load(
+    spark: SparkSession,
+    source_lines: DataFrame,
+    tables: LoadTables,
+    run_id: int,
+    transport=None,
+    limit: int | None = 1,
+    page_limit: int = 1000,
+) -> tuple[DataFrame, DataFrame]:
+    """Harvest the listed portals over HTTP, land the responses, then load them.
+
+    The responses are landed under the load's work folder with the columns
+    of the recorded-calls table, so the load that follows is exactly the
+    replayed one, and a restart of the load never calls a portal again.
+    """
+    from metaharvest.sources import fetch
+
+    transport = transport or fetch.http_transport
+    landing = f"{tables.work}/responses/run={run_id}"
+    responses = fetch.land_api_responses(
+        harvest_portals(source_lines),
+        lambda req: fetch.fetch_responses(req, transport),
+        landing,
+        page_limit,
+        run_id=run_id,
+    )
+    return harvest_catalog_load(spark, source_lines, responses, tables, limit)
+
+
 def resume_harvest_catalog_load(
     spark: SparkSession,
     source_lines: DataFrame,

@@ -148,3 +148,21 @@ def test_repeated_id_two_portals_one_document(spark):
     docs = latest_per_key(documents_of(kept), ["doc_id"], ["fetched_at", "call_id"])
     assert [r.title for r in docs.collect()] == ["second"]
     assert kept.filter(F.col("dataset.id") == "same-id").count() == 2
+
+
+def test_live_harvest_load_with_fake_transport(spark, tmp_path):
+    from metaharvest.plans.harvest_flows import LoadTables, live_harvest_catalog_load
+
+    # made-up harvest list with two portals served by the fake transport
+    lines = spark.createDataFrame(
+        [("lists/harvest-1.txt", 1, P), ("lists/harvest-1.txt", 2, "http://two.example")],
+        "path string, line_no int, line string",
+    )
+    tables = LoadTables("live_staging", "live_catalog", str(tmp_path / "live"))
+    rows, failures = live_harvest_catalog_load(spark, lines, tables, run_id=7,
+                                               transport=fake_transport, limit=5)
+    got = sorted((r.run_id, r.id, r.name) for r in rows.collect())
+    assert got == [(7, "a-1", "n-a-1"), (7, "a-1", "n-a-1")]
+    assert {(r.portal_url, r.action, r.pos) for r in failures.collect()} == {
+        (P, "package_show", 1), ("http://two.example", "package_show", 1)}
+    assert spark.table("live_catalog").count() == 2
