@@ -31,11 +31,16 @@ class HarvestStopped(RuntimeError):
     """Raised when a load is stopped on purpose after a number of batch writes."""
 
 
-def harvest_portals(source_lines: DataFrame, prefix: str = "lists/harvest-") -> DataFrame:
-    """Portal lines of the harvest lists, exactly as written."""
-    return lines_under(source_lines, prefix).select(
-        "path", "line_no", F.col("line").alias("portal_url")
-    )
+HARVEST_LISTS = "lists/harvest-"
+
+
+def harvest_portals(source_lines: DataFrame, prefix: str | None = HARVEST_LISTS) -> DataFrame:
+    """Portal lines of the harvest lists, exactly as written.
+
+    ``prefix`` selects the list files by path; ``None`` takes every line given.
+    """
+    lines = source_lines if prefix is None else lines_under(source_lines, prefix)
+    return lines.select("path", "line_no", F.col("line").alias("portal_url"))
 
 
 def replay_calls(portals: DataFrame, api_calls: DataFrame) -> DataFrame:
@@ -200,6 +205,7 @@ def harvest_catalog_load(
     tables: LoadTables,
     limit: int | None = 1,
     stop_after: int | None = None,
+    list_prefix: str | None = HARVEST_LISTS,
 ) -> tuple[DataFrame, DataFrame]:
     """Many-portal load; returns (appended catalog rows, portal failures).
 
@@ -207,7 +213,7 @@ def harvest_catalog_load(
     landing table, each portal keeps its first ``limit`` datasets before
     any failure, batches are flattened with full cleaning and the id filter.
     """
-    kept, failures = kept_datasets(harvest_portals(source_lines), api_calls, limit)
+    kept, failures = kept_datasets(harvest_portals(source_lines, list_prefix), api_calls, limit)
     return _load(spark, kept, flatten.flatten_datasets, tables, stop_after), failures
 
 
@@ -219,6 +225,7 @@ def live_harvest_catalog_load(
     transport=None,
     limit: int | None = 1,
     page_limit: int = 1000,
+    list_prefix: str | None = HARVEST_LISTS,
 ) -> tuple[DataFrame, DataFrame]:
     """Harvest the listed portals over HTTP, land the responses, then load them.
 
@@ -230,14 +237,17 @@ def live_harvest_catalog_load(
 
     transport = transport or fetch.http_transport
     landing = f"{tables.work}/responses/run={run_id}"
+    portals = harvest_portals(source_lines, list_prefix)
     responses = fetch.land_api_responses(
-        harvest_portals(source_lines),
+        portals,
         lambda req: fetch.fetch_responses(req, transport),
         landing,
         page_limit,
         run_id=run_id,
     )
-    return harvest_catalog_load(spark, source_lines, responses, tables, limit)
+    return harvest_catalog_load(
+        spark, source_lines, responses, tables, limit, list_prefix=list_prefix
+    )
 
 
 def resume_harvest_catalog_load(
