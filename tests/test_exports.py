@@ -73,3 +73,36 @@ def test_resource_link_filter_output_file(spark, tmp_path):
     assert [(r.out_no, r.line) for r in got] == [(1, "x,http://a"), (2, "https://b"), (3, "mid http://c end")]
     assert sorted(r.value for r in spark.read.text(str(tmp_path / "out")).collect()) == sorted(
         r.line for r in got)
+
+
+class FolderSender:
+    """Made-up bulk endpoint: each request body is stored as one file."""
+
+    def __init__(self, folder):
+        self.folder = str(folder)
+
+    def __call__(self, body):
+        import os
+        import uuid
+
+        with open(os.path.join(self.folder, uuid.uuid4().hex), "w", encoding="utf-8") as f:
+            f.write(body)
+
+
+def test_send_bulk_in_batches(spark, tmp_path):
+    from metaharvest.plans.search_index import send_bulk
+
+    docs = spark.createDataFrame(
+        [(f"id-{i}", i, f"n{i}", None, [], "", [], None, None, []) for i in range(25)],
+        "doc_id string, call_id long, name string, title string, groups array<string>, "
+        "organization string, tags array<string>, licensetitle string, author string, "
+        "resources array<struct<description:string,format:string,url:string>>",
+    ).repartition(2)
+    out = tmp_path / "sent"
+    out.mkdir()
+    send_bulk(docs, FolderSender(out), batch_size=10)
+    bodies = [p.read_text(encoding="utf-8") for p in out.iterdir()]
+    lines = [json.loads(x) for b in bodies for x in b.splitlines()]
+    assert sorted(x["_id"] for x in lines) == sorted(f"id-{i}" for i in range(25))
+    assert all(len(b.splitlines()) <= 10 for b in bodies)
+    assert all(x["_index"] == "datasets" and x["_source"]["title"] is None for x in lines)
