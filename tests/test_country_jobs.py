@@ -39,3 +39,40 @@ def test_country_lookup_and_counts(spark, sf):
     assert got == dict(counts)
     top = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0].encode()))[:20]
     assert [(r.country, r["count"]) for r in queries.preview_country_counts(spark, folder).collect()] == top
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_matrix_and_distinct_hosts(spark, sf):
+    names = country_names(spark)
+    folder = data_dir(sf)
+    entries = [(fmt, host, names.get(_label(host), _label(host)))
+               for _, fmt, _, host in duck_rows(ENTRY_LABELS, folder)]
+    matrix = Counter((fmt, country) for fmt, _, country in entries)
+    got = {(r.format, r.country): r["count"] for r in queries.format_country_matrix(spark, folder).collect()}
+    assert got == dict(matrix)
+    exact = {}
+    for _, host, country in entries:
+        exact.setdefault(country, set()).add(host)
+    approx = {r.country: r.hosts for r in queries.approx_distinct_hosts_by_country(spark, folder).collect()}
+    assert set(approx) == set(exact)
+    for country, hosts in exact.items():
+        assert abs(approx[country] - len(hosts)) <= 0.1 * len(hosts)
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_lossless_country_counts(spark, sf):
+    from metaharvest.sql import duckdb_statement
+
+    names = country_names(spark)
+    folder = data_dir(sf)
+    urls = duck_rows("SELECT url FROM (" + duckdb_statement("resource_listing") + ")", folder)
+    import re
+
+    pattern = re.compile(r"(https?://)([^:^/]*)(:\d*)?(.*)?")
+    counts = Counter()
+    for (url,) in urls:
+        m = pattern.search(url) if url is not None else None
+        label = _label(m.group(2)) if m else ""
+        counts[names.get(label, label)] += 1
+    got = {r.country: r["count"] for r in queries.count_resources_by_country_lossless(spark, folder).collect()}
+    assert got == dict(counts)
