@@ -2,6 +2,7 @@
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from metaharvest.operators import harvest
@@ -166,3 +167,16 @@ def test_live_harvest_load_with_fake_transport(spark, tmp_path):
     assert {(r.portal_url, r.action, r.pos) for r in failures.collect()} == {
         (P, "package_show", 1), ("http://two.example", "package_show", 1)}
     assert spark.table("live_catalog").count() == 2
+
+
+@pytest.mark.parametrize("limit", [1, 2, 5])
+def test_limit_equals_unlimited_restricted(spark, limit):
+    from metaharvest.sources.tables import load_table
+    from conftest import data_dir
+
+    parsed = parse_calls(load_table(spark, data_dir("odd"), "api_calls"))
+    every, _ = harvest.isolate_portal_failures(parsed)
+    capped, _ = harvest.isolate_portal_failures(parsed, limit)
+    keys = ["run_id", "portal_url", "pos", "call_id", "dataset_name"]
+    want = sorted(tuple(r) for r in every.filter(F.col("pos") < limit).select(*keys).collect())
+    assert sorted(tuple(r) for r in capped.select(*keys).collect()) == want
