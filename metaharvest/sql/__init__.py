@@ -29,6 +29,7 @@ STEPS = {
     "overwrite_table_with_limit": ["load_delimited"],
     "delimited_table_roundtrip": ["load_delimited"],
     "stream_hourly_call_counts": ["good_calls"],
+    "portal_dataset_listing": ["good_calls", "listing", "isolate_portal_failures"],
     "portal_availability": [
         "good_calls", "listing", "isolate_portal_failures", "portal_harvest_summary", "portal_failures",
     ],
