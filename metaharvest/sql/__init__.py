@@ -30,6 +30,9 @@ STEPS = {
     "delimited_table_roundtrip": ["load_delimited"],
     "stream_hourly_call_counts": ["good_calls"],
     "portal_dataset_listing": ["good_calls", "listing", "isolate_portal_failures"],
+    "harvest_catalog_load": [
+        "good_calls", "listing", "isolate_portal_failures", "kept_datasets", "flatten_datasets",
+    ],
     "portal_availability": [
         "good_calls", "listing", "isolate_portal_failures", "portal_harvest_summary", "portal_failures",
     ],
@@ -37,6 +40,7 @@ STEPS = {
 
 # Jobs whose result equals another job's, stated by that job's statement.
 SAME_AS = {
+    "resume_interrupted_harvest": "harvest_catalog_load",
     "stream_index_upserts": "upsert_documents",
     "stream_portal_failures": "portal_failures",
     "stream_harvest_to_staging": "flatten_datasets",
