@@ -1,12 +1,12 @@
-"""Mirror groups: catalog datasets connected through shared resource URLs.
-
-Datasets and URLs form a bipartite graph (an edge per dataset id and URL it
-lists). Connected components are found by min-label propagation that
-alternates between the two sides: each URL takes the smallest label of its
-datasets, each dataset the smallest label of its URLs. No pairs of datasets
-are ever generated, so a URL shared by millions of datasets costs one
-partially aggregated group, not a quadratic blow-up. Each round is written
-to the shared checkpoint folder to keep plans short and survive executor loss.
+"""Connected components by alternating star contraction, and mirror groups.
+
+Each round rewires every edge towards the smallest label its end points know
+(first the larger neighbours of a node, then the smaller ones), so long
+chains fold in a logarithmic number of rounds whatever order their ids have.
+A round costs two partially aggregated minima and joins against them; no
+pairs of members are generated and no round limit can stop legal data.
+Each round is written to the shared checkpoint folder, which keeps plans
+short and survives the loss of executors.
 """
 
 from __future__ import annotations
@@ -17,52 +17,80 @@ from pyspark.sql import functions as F
 from metaharvest.workspace import cut_lineage
 
 
-def shared_url_edges(catalog: DataFrame) -> DataFrame:
-    """Distinct (id, url) pairs for map values that are links (contain ``://``)."""
-    urls = catalog.select("id", F.explode(F.map_values("resources")).alias("url"))
-    return urls.filter(F.col("url").contains("://")).distinct()
+def _contract(edges: DataFrame) -> DataFrame:
+    """One round: edges (``high`` > ``low``) rewired to smaller labels."""
+    both = edges.select("high", "low").unionByName(
+        edges.select(F.col("low").alias("high"), F.col("high").alias("low"))
+    )
+    least = both.groupBy("high").agg(F.min("low").alias("root")).select(
+        "high", F.least("root", "high").alias("root")
+    )
+    wide = (
+        both.join(least, "high")
+        .filter(F.col("low") > F.col("high"))
+        .select(F.col("low").alias("high"), F.col("root").alias("low"))
+        .distinct()
+    )
+    least = wide.groupBy("high").agg(F.min("low").alias("root"))
+    narrow = (
+        wide.join(least, "high")
+        .filter(F.col("low") > F.col("root"))
+        .select(F.col("low").alias("high"), F.col("root").alias("low"))
+    )
+    return narrow.unionByName(least.select("high", F.col("root").alias("low"))).distinct()
+
+
+def _signature(edges: DataFrame) -> tuple:
+    """Order-free fingerprint of an edge set, to see whether a round changed it."""
+    row = edges.agg(
+        F.count("*"),
+        F.bit_xor(F.xxhash64("high", "low")),
+        F.bit_xor(F.xxhash64("low", "high")),
+    ).first()
+    return tuple(row)
 
 
-def connected_components(
-    nodes: DataFrame, edges: DataFrame, max_rounds: int = 64
-) -> DataFrame:
-    """Label each node with the smallest node of its component.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Columns ``node``, ``component``: each linked node with the smallest one it reaches.
 
-    ``nodes`` has ``id``; ``edges`` has ``id`` and ``url`` (a hub key). Each
-    round propagates the smallest label through the hubs and then jumps
-    labels (a node takes the label of its label), which halves the length
-    of label chains, so long chains of mirrors converge in a logarithmic
-    number of rounds. The loop runs until no label changes; ``max_rounds``
-    only guards against a bug and raises instead of returning a partial
-    answer.
+    ``edges`` has two columns of one orderable type; direction, repeats and
+    self links do not matter and links with a NULL end are ignored. Nodes
+    without any link to another node are not in the result.
     """
-    labels = cut_lineage(nodes.select("id").distinct().withColumn("label", F.col("id")))
-    for _ in range(max_rounds):
-        hub = edges.join(labels, "id").groupBy("url").agg(F.min("label").alias("hub_label"))
-        offer = edges.join(hub, "url").groupBy("id").agg(F.min("hub_label").alias("offer"))
-        spread = labels.join(offer, "id", "left").select(
-            "id",
-            F.least("label", F.coalesce("offer", "label")).alias("label"),
-            F.col("label").alias("before"),
-        )
-        targets = spread.select(F.col("id").alias("target"), F.col("label").alias("target_label"))
-        jumped = spread.join(targets, spread["label"] == targets["target"], "left").select(
-            "id",
-            F.least("label", F.coalesce("target_label", "label")).alias("label"),
-            "before",
-        )
-        jumped = cut_lineage(jumped.withColumn("changed", F.col("label") < F.col("before")))
-        changed = jumped.filter(F.col("changed")).limit(1).count()
-        labels = jumped.select("id", "label")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    a, b = (F.col(c) for c in edges.columns)
+    stars = cut_lineage(
+        edges.filter(a != b).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct()
+    )
+    before, now = None, _signature(stars)
+    while now != before:
+        stars = cut_lineage(_contract(stars))
+        before, now = now, _signature(stars)
+    return stars.select(F.col("high").alias("node"), F.col("low").alias("component")).unionByName(
+        stars.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
+    )
+
+
+def mirror_links(catalog: DataFrame) -> DataFrame:
+    """(``id``, ``first_id``) links between ids that list the same URL.
+
+    Every id of a URL is linked to the URL's smallest id only: as many links
+    as listings, however popular the URL. URLs are map values with ``://``.
+    """
+    urls = catalog.select("id", F.explode(F.map_values("resources")).alias("url"))
+    listed = urls.filter(F.col("url").contains("://")).distinct()
+    first = listed.groupBy("url").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+    shared = first.filter(F.col("first_id") < F.col("last_id")).select("url", "first_id")
+    return listed.join(shared, "url").select("id", "first_id")
 
 
 def mirror_dataset_groups(catalog: DataFrame) -> DataFrame:
     """Per distinct id: ``group_id`` (smallest id in its component) and ``group_size``."""
-    labels = connected_components(catalog.select("id"), shared_url_edges(catalog))
-    sizes = labels.groupBy("label").agg(F.count("*").alias("group_size"))
-    return labels.join(sizes, "label").select(
-        "id", F.col("label").alias("group_id"), "group_size"
+    found = connected_components(mirror_links(catalog))
+    labels = (
+        catalog.select("id")
+        .distinct()
+        .join(found.withColumnRenamed("node", "id"), "id", "left")
+        .select("id", F.coalesce("component", "id").alias("group_id"))
     )
+    sizes = labels.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    return labels.join(sizes, "group_id").select("id", "group_id", "group_size")

@@ -9,7 +9,6 @@ has a single machine.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -33,12 +32,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
-    """A new, unique folder below the checkpoint root for one run of one job."""
-    root = checkpoint_root(spark)
-    path = f"{root}/metaharvest/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """The path of a new, unique folder (made by its first writer) below the checkpoint root for one run of one job."""
+    return f"{checkpoint_root(spark)}/metaharvest/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def unique_table_name(label: str) -> str:
@@ -49,3 +44,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder (reliable checkpoint)."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def store(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as Parquet in the shared scratch folder and read it back.
+
+    Unlike a checkpoint this computes the rows once, which matters when they
+    come from an expensive map over raw text, and later scans prune columns.
+    """
+    path = scratch_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
