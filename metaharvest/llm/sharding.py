@@ -42,10 +42,17 @@ def slot_table(spark: SparkSession, shards: list[str], table_size: int = 5003) -
     def claim(state: Column, turn: Column) -> Column:
         shard = (turn % len(shards)).cast("int")
         step, start = F.get("step", shard), F.get("start", shard)
-        first = F.array_min(F.transform(state["free"], lambda s: F.struct((s * step + start) % size, s.alias("slot"))))
-        return F.struct(
-            F.filter(state["free"], lambda s: s != first["slot"]).alias("free"),
-            F.concat(state["claims"], F.array(first["slot"])).alias("claims"),
+        # rank and slot packed into one number, so the least one names the slot
+        ranks = F.transform(state["free"], lambda s: (s * step + start) % size * size + s)
+        return F.get(
+            F.transform(
+                F.array(F.array_min(ranks) % size),
+                lambda slot: F.struct(
+                    F.array_remove(state["free"], slot).alias("free"),
+                    F.concat(state["claims"], F.array(slot)).alias("claims"),
+                ),
+            ),
+            0,
         )
 
     begin = F.struct(F.col("slots").alias("free"), F.array().cast("array<bigint>").alias("claims"))
