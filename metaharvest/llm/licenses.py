@@ -37,7 +37,7 @@ TEMPLATES = (
     ("CC0-1.0", "This work is dedicated to the public domain under CC0 1.0."),
     ("all-rights-reserved", "All rights reserved."),
 )
-_TRIGGER = re.compile(r"licen[sc]e|rights reserved|public domain|permission is|redistribut", re.IGNORECASE)
+_TRIGGER = re.compile(r"licen[sc]e|rights\s+reserved|public\s+domain|permission\s+is|redistribut", re.IGNORECASE)
 _WORD = re.compile(r"\w+(?:[.-]\w+)*")
 LIKELY = 5
 LEVEL = 19
