@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 BLANK = "▁"
 NEVER = np.iinfo(np.int64).max
 # Characters that are cut into words at once, and different words remembered by a task.
-BLOCK_CHARS = 2_000_000
-KNOWN_WORDS = 400_000
+BLOCK_CHARS = 500_000
+KNOWN_WORDS = 100_000
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -211,7 +211,7 @@ class PieceVocabulary:
             else:
                 known[word] = [self.single[word]] if word in self.single else [self.bytes[b] for b in word.encode()]
         for length, words in by_length.items():
-            step = max(1, 4_000_000 // length)
+            step = max(1, 1_000_000 // length)
             for k in range(0, len(words), step):
                 known.update(zip(words[k : k + step], self.encode_words(words[k : k + step])))
         out: list[list[int] | None] = []
@@ -265,8 +265,9 @@ def encode_pieces(text: Column, vocabulary: PieceVocabulary) -> Column:
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         known: dict[str, list[int]] = {}
         for texts in batches:
-            ids = [None if i is None else np.array(i, np.int32) for b in _blocks(texts) for i in shared.value.encode(b, known)]
-            yield pd.Series(ids, dtype=object)
+            for block in _blocks(texts):
+                ids = shared.value.encode(block, known)
+                yield pd.Series([None if i is None else np.array(i, np.int32) for i in ids], dtype=object)
 
     run.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
     return F.pandas_udf(run, "array<int>")(text)

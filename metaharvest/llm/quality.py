@@ -47,7 +47,7 @@ class Limits:
     line_documents: int = 20
     line_share: float = 0.1
     min_words: int = 20
-    min_left: float = 0.5
+    min_left: float = 1 / 3
     max_repeated_percent: int = 30
 
 
@@ -156,7 +156,7 @@ def _judge(limits: Limits, held: frozenset[int] | None) -> Callable:
             if len(stay) < len(lines):
                 text = "\n".join(stay)
                 left = len(text.encode().split())
-        kept = not failed and left >= max(limits.min_words, limits.min_left * n)
+        kept = not failed and left >= limits.min_left * n
         return (text, *(found[c] for c in counts), failed, left, kept)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
