@@ -54,12 +54,28 @@ def split_list(c: ColumnOrName) -> Column:
     return F.split(_col(c), ",")
 
 
-def _entries(c: Column) -> Column:
+def last_value_map(entries: Column) -> Column:
+    """A map from (``k``, ``v``) entries: first positions, last values of repeated keys.
+
+    The entries are bound once, and each key looks its last value up in the
+    reversed keys, so long lists take no repeated parsing.
+    """
+    bound = F.array(F.struct(entries["k"].alias("keys"), F.reverse(entries["k"]).alias("back"), F.reverse(entries["v"]).alias("values")))
+
+    def build(e: Column) -> Column:
+        value = lambda k: F.element_at(e["values"], F.array_position(e["back"], k).cast("int"))
+        return F.map_from_entries(
+            F.transform(F.array_distinct(e["keys"]), lambda k: F.struct(k.alias("key"), value(k).alias("value")))
+        )
+
+    return F.get(F.transform(F.filter(bound, lambda e: e["keys"].isNotNull()), build), 0)
+
+
+def split_entries(c: Column) -> Column:
+    """(``k``, ``v``) of each comma-separated piece, split at its first space."""
     return F.transform(
-        F.split(c, ","),
-        lambda p: F.struct(
-            F.get(F.split(p, " ", 2), 0).alias("k"), F.get(F.split(p, " ", 2), 1).alias("v")
-        ),
+        F.transform(F.split(c, ","), lambda p: F.split(p, " ", 2)),
+        lambda p: F.struct(F.get(p, 0).alias("k"), F.get(p, 1).alias("v")),
     )
 
 
@@ -71,21 +87,7 @@ def resources_to_map(c: ColumnOrName) -> Column:
     last value at the position of its first occurrence. ``''`` gives
     ``{'': NULL}`` and NULL stays NULL.
     """
-    c = _col(c)
-    e = _entries(c)
-    keys = F.array_distinct(e["k"])
-    return F.when(
-        c.isNotNull(),
-        F.map_from_entries(
-            F.transform(
-                keys,
-                lambda k: F.struct(
-                    k.alias("key"),
-                    F.element_at(F.filter(e, lambda x: x["k"] == k), -1)["v"].alias("value"),
-                ),
-            )
-        ),
-    )
+    return last_value_map(split_entries(_col(c)))
 
 
 def default_if_null(c: ColumnOrName, kind: str) -> Column:

@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 from metaharvest.functions.countries import country_names
 from metaharvest.functions.text import ColumnOrName, _col
 
-# First match anywhere of a lower-case http(s) scheme; the host is the
-# longest run of characters other than ':', '^' and '/'.
-HOST_PATTERN = r"(https?://)([^:^/]*)(:\d*)?(.*)?"
+# A host follows a lower-case http(s) scheme anywhere and ends before ':', '^' or '/'.
+HOST_PATTERN = r"https?://([^:/^]*)"
 
 
 def url_host(url: ColumnOrName) -> Column:
     """Host of the first ``http://`` or ``https://`` match; NULL or no match gives ``''``."""
-    return F.coalesce(F.regexp_extract(_col(url), HOST_PATTERN, 2), F.lit(""))
+    return F.coalesce(F.regexp_extract(_col(url), HOST_PATTERN, 1), F.lit(""))
 
 
 def host_tld(host: ColumnOrName) -> Column:

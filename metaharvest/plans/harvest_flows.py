@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -118,7 +119,9 @@ def committed_runs(spark: SparkSession, tables: LoadTables) -> set[int]:
     """Runs recorded in the ledger (empty before the first commit)."""
     try:
         rows = spark.read.schema(LEDGER).parquet(tables.ledger).collect()
-    except Exception:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return set()
     return {r.run_id for r in rows}
 
@@ -140,7 +143,7 @@ def land_batches(batches: DataFrame, tables: LoadTables) -> DataFrame:
         .partitionBy("run_id")
         .parquet(tables.batches)
     )
-    return spark.read.parquet(tables.batches)
+    return spark.read.schema(batches.schema).parquet(tables.batches)
 
 
 def load_batches(
@@ -244,6 +247,7 @@ def live_harvest_catalog_load(
         landing,
         page_limit,
         run_id=run_id,
+        limit=limit,
     )
     return harvest_catalog_load(
         spark, source_lines, responses, tables, limit, list_prefix=list_prefix

@@ -29,15 +29,17 @@ def write_lines(lines: DataFrame, path: str, column: str = "line") -> None:
 
 
 def export_format_report(spark: SparkSession, catalog: DataFrame, path: str) -> DataFrame:
-    """Write the format report into ``path`` and read its lines back."""
-    write_lines(format_report_lines(analytics.count_by_format(catalog)), path)
-    return spark.read.text(path).select(F.col("value").alias("line"))
+    """Write the format report into ``path``; returns one line per group, line breaks inside included."""
+    lines = format_report_lines(analytics.count_by_format(catalog))
+    write_lines(lines, path)
+    return lines
 
 
 def export_author_report(spark: SparkSession, catalog: DataFrame, path: str) -> DataFrame:
-    """Write the author report into ``path`` and read its lines back."""
-    write_lines(author_report_lines(analytics.count_by_author(catalog)), path)
-    return spark.read.text(path).select(F.col("value").alias("line"))
+    """Write the author report into ``path``; returns one line per group, line breaks inside included."""
+    lines = author_report_lines(analytics.count_by_author(catalog))
+    write_lines(lines, path)
+    return lines
 
 
 def catalog_country_report(catalog: DataFrame, show: int = 20) -> tuple[DataFrame, DataFrame]:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metaharvest.functions.collections import last_value_map, split_entries
 from metaharvest.schemas import CATALOG
 
 NULL_TEXT = "\\N"
@@ -63,21 +64,8 @@ def _list(c: Column) -> Column:
 
 
 def _map(c: Column) -> Column:
-    pieces = F.transform(
-        F.split(c, ","),
-        lambda p: F.struct(
-            F.get(F.split(p, " ", 2), 0).alias("k"), _null(F.get(F.split(p, " ", 2), 1)).alias("v")
-        ),
-    )
-    keys = F.array_distinct(pieces["k"])
-    built = F.map_from_entries(
-        F.transform(
-            keys,
-            lambda k: F.struct(
-                k.alias("key"), F.element_at(F.filter(pieces, lambda x: x["k"] == k), -1)["v"].alias("value")
-            ),
-        )
-    )
+    pieces = F.transform(split_entries(c), lambda p: F.struct(p["k"].alias("k"), _null(p["v"]).alias("v")))
+    built = last_value_map(pieces)
     return (
         F.when(c.isNull(), F.lit(None))
         .when(c == "", F.create_map().cast("map<string,string>"))

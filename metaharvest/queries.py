@@ -289,11 +289,15 @@ def promote_staging_guarded(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_invalid_staging(spark: SparkSession, folder: str) -> DataFrame:
-    """Staging rows with the reason promotion rejects them (NULL when accepted)."""
+    """Staging rows with the reason promotion rejects them (NULL when accepted).
+
+    Rejected rows are written to a quarantine folder, accepted ones promoted.
+    """
     from metaharvest.plans.quality_jobs import quarantine_invalid_staging as quarantine
 
     out = scratch_dir(spark, "quarantine")
-    rows, _ = quarantine(spark, load_table(spark, folder, "catalog_staging"), out)
+    rows, promoted = quarantine(spark, load_table(spark, folder, "catalog_staging"), out)
+    promoted.write.parquet(f"{out}/promoted")
     return rows
 
 
@@ -523,7 +527,7 @@ def harvest_to_catalog_and_index(spark: SparkSession, folder: str) -> DataFrame:
 def _stream_of(spark: SparkSession, folder: str, name: str) -> DataFrame:
     from metaharvest.streaming.jobs import read_stream
 
-    return read_stream(spark, folder, f"{name}.parquet")
+    return read_stream(spark, f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def stream_dedupe_calls(spark: SparkSession, folder: str) -> DataFrame:

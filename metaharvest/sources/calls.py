@@ -32,13 +32,17 @@ def dedupe_calls(calls: DataFrame) -> DataFrame:
 JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def ends_as_object(body: Column) -> Column:
-    """The body ends with the closing brace of its object (trailing white space allowed).
+def is_one_object(body: Column) -> Column:
+    """The whole body, outer white space aside, is one JSON object.
 
-    The parser stops after the first value, so text after the object would
-    otherwise go unnoticed; only the last characters are inspected.
+    The parser stops after the first value, so text after the object would go
+    unnoticed. The body is therefore read as the first of two array elements:
+    anything around the object breaks the array or moves the second one.
     """
-    return F.regexp_like(F.substring(body, -64, 64), F.lit(r"\}\s*\z"))
+    both = F.from_json(
+        F.concat(F.lit("["), body, F.lit(',{"closing_mark":1}]')), "array<struct<closing_mark:int>>", JSON_OPTIONS
+    )
+    return F.coalesce((F.size(both) == 2) & (F.get(both, 1)["closing_mark"] == 1), F.lit(False))
 
 
 def good_call(status: Column, success: Column) -> Column:
@@ -54,7 +58,7 @@ def parse_calls(calls: DataFrame) -> DataFrame:
     failed. The raw body is dropped.
     """
     action = F.col("action")
-    whole = ends_as_object(F.col("body"))
+    whole = is_one_object(F.col("body"))
     parsed = calls.select(
         *CALL_COLUMNS,
         F.when((action == SHOW) & whole, F.from_json("body", SHOW_ENVELOPE, JSON_OPTIONS)).alias("_show"),
@@ -125,13 +129,22 @@ def list_datasets(parsed: DataFrame, limit: int | None = None) -> DataFrame:
     return listing
 
 
+def _chain(following: Column | int, is_open: bool, complete: bool, taken: Column) -> Column:
+    """State of a walk along list pages: the offset it needs next and the calls it took."""
+    following = F.lit(following) if isinstance(following, int) else following
+    return F.struct(
+        following.cast("int").alias("next"), F.lit(is_open).alias("open"), F.lit(complete).alias("complete"),
+        taken.cast("array<struct<call_id:bigint,page_offset:int>>").alias("taken"),
+    )
+
+
 def paginate_dataset_lists(parsed: DataFrame) -> DataFrame:
     """Follow each portal's list pages from offset 0 until a short page.
 
     Per (run, portal) the page at offset 0 is taken, then the page at
     ``offset + page_limit`` and so on. The chain stops after a page with
     fewer than ``page_limit`` names (``complete``) or before a missing or
-    failed page (incomplete). Several good calls at one offset: the smallest
+    failed page (incomplete); pages at other offsets are ignored. Several good calls at one offset: the smallest
     ``call_id`` wins. A page without a limit is the whole listing.
 
     The chain is walked over page metadata only (one small row per page);
@@ -153,30 +166,24 @@ def paginate_dataset_lists(parsed: DataFrame) -> DataFrame:
             F.struct((~F.col("good")).alias("bad"), F.col("call_id")),
         ).alias("p")
     )
-    pages = best.select(*PORTAL_RUN, "page_offset", "p.*")
-    short = F.col("page_limit").isNull() | (F.col("n_names") < F.col("page_limit"))
-    w = Window.partitionBy(*PORTAL_RUN).orderBy("page_offset")
-    pages = pages.withColumn("short", short)
-    prev_end = F.lag(F.col("page_offset") + F.col("page_limit")).over(w)
-    prev_full = F.lag(F.col("good") & ~F.col("short")).over(w)
-    linked = F.when(F.col("page_offset") == 0, F.lit(True)).otherwise(
-        F.coalesce(prev_full & (prev_end == F.col("page_offset")), F.lit(False))
-    )
-    pages = pages.withColumn("broken", ~linked | ~F.col("good"))
-    first_break = F.min(F.when(F.col("broken"), F.col("page_offset"))).over(
-        Window.partitionBy(*PORTAL_RUN)
-    )
-    pages = pages.withColumn("first_break", first_break)
-    taken = pages.filter(
-        F.col("first_break").isNull() | (F.col("page_offset") < F.col("first_break"))
-    )
-    complete = taken.groupBy(*PORTAL_RUN).agg(
-        F.max_by(F.col("short"), F.col("page_offset")).alias("complete")
-    )
-    taken_calls = taken.select("call_id", "page_offset").join(complete.join(
-        taken.select(*PORTAL_RUN, "call_id"), PORTAL_RUN
-    ), "call_id")
-    names = lists.select("call_id", F.posexplode("names").alias("idx", "dataset_name"))
+    pages = best.groupBy(*PORTAL_RUN).agg(F.array_sort(F.collect_list(F.struct("page_offset", "p"))).alias("pages"))
+
+    def follow(chain: Column, page: Column) -> Column:
+        p = page["p"]
+        here = chain["open"] & (page["page_offset"] == chain["next"])
+        last = p["page_limit"].isNull() | (p["n_names"] < p["page_limit"])
+        taken = F.concat(chain["taken"], F.array(F.struct(p["call_id"], page["page_offset"])))
+        return (
+            F.when(~here, chain)
+            .when(~p["good"], _chain(chain["next"], False, False, chain["taken"]))
+            .when(last, _chain(chain["next"], False, True, taken))
+            .otherwise(_chain(chain["next"] + p["page_limit"], True, False, taken))
+        )
+
+    start = _chain(0, True, False, F.array().cast("array<struct<call_id:bigint,page_offset:int>>"))
+    chains = pages.select(F.aggregate("pages", start, follow).alias("chain"))
+    taken_calls = chains.select(F.col("chain.complete").alias("complete"), F.inline("chain.taken"))
+    names = lists.select("call_id", *PORTAL_RUN, F.posexplode("names").alias("idx", "dataset_name"))
     return names.join(taken_calls, "call_id").select(
         *PORTAL_RUN,
         (F.col("page_offset") + F.col("idx")).cast("int").alias("pos"),

@@ -10,14 +10,23 @@ from metaharvest.functions.countries import country_names
 from compare import duck_rows, spark_rows
 from conftest import data_dir
 
-# Host and upper-cased last label of every map entry, stated in DuckDB.
-ENTRY_LABELS = r"""
-SELECT id, e.key AS format, e.value AS url,
-       coalesce(regexp_extract(e.value, '(https?://)([^:^/]*)(:\d*)?(.*)?', 2), '') AS host
+# Every map entry, stated in DuckDB.
+ENTRIES = r"""
+SELECT id, e.key AS format, e.value AS url
 FROM (SELECT id, unnest(map_entries(resources)) AS e FROM dataset_catalog)
 """
 
 
+def _host(url: str | None) -> str:
+    """What follows the first http(s) scheme, up to a colon, caret or slash."""
+    starts = [(url.find(s), len(s)) for s in ("http://", "https://") if s in (url or "")]
+    if not starts:
+        return ""
+    at, size = min(starts)
+    rest = url[at + size :]
+    return rest[: min((rest.find(c) for c in ":^/" if c in rest), default=len(rest))]
+
+
 def _label(host: str) -> str:
     pieces = host.split(".")
     while pieces and pieces[-1] == "":
@@ -30,7 +39,8 @@ def test_country_lookup_and_counts(spark, sf):
     names = country_names(spark)
     folder = data_dir(sf)
     want = []
-    for id_, fmt, url, host in duck_rows(ENTRY_LABELS, folder):
+    for id_, fmt, url in duck_rows(ENTRIES, folder):
+        host = _host(url)
         label = _label(host)
         want.append((id_, fmt, url, host, names.get(label, label)))
     assert spark_rows(queries.url_country_lookup(spark, folder)) == sorted(want, key=repr)
@@ -45,8 +55,8 @@ def test_country_lookup_and_counts(spark, sf):
 def test_matrix_and_distinct_hosts(spark, sf):
     names = country_names(spark)
     folder = data_dir(sf)
-    entries = [(fmt, host, names.get(_label(host), _label(host)))
-               for _, fmt, _, host in duck_rows(ENTRY_LABELS, folder)]
+    hosts = [(fmt, _host(url)) for _, fmt, url in duck_rows(ENTRIES, folder)]
+    entries = [(fmt, host, names.get(_label(host), _label(host))) for fmt, host in hosts]
     matrix = Counter((fmt, country) for fmt, _, country in entries)
     got = {(r.format, r.country): r["count"] for r in queries.format_country_matrix(spark, folder).collect()}
     assert got == dict(matrix)
@@ -66,13 +76,9 @@ def test_lossless_country_counts(spark, sf):
     names = country_names(spark)
     folder = data_dir(sf)
     urls = duck_rows("SELECT url FROM (" + duckdb_statement("resource_listing") + ")", folder)
-    import re
-
-    pattern = re.compile(r"(https?://)([^:^/]*)(:\d*)?(.*)?")
     counts = Counter()
     for (url,) in urls:
-        m = pattern.search(url) if url is not None else None
-        label = _label(m.group(2)) if m else ""
+        label = _label(_host(url))
         counts[names.get(label, label)] += 1
     got = {r.country: r["count"] for r in queries.count_resources_by_country_lossless(spark, folder).collect()}
     assert got == dict(counts)
