@@ -1,4 +1,4 @@
-"""Scalar text cleaning used when datasets are flattened into staging strings."""
+"""Scalar text cleaning used when records are flattened into staging strings."""
 
 from __future__ import annotations
 

@@ -1,7 +1,7 @@
 """Failure isolation over recorded harvests.
 
 A harvest of one portal in one run lists dataset names, then fetches each
-dataset in listing order. The first failure ends that portal: datasets
+dataset in listing order. The first failure ends that portal: records
 fetched before it are kept, later ones are skipped, other portals go on.
 A failed listing keeps nothing for that portal.
 
@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metaharvest.sources.calls import LIST, PORTAL_RUN, SHOW, dedupe_calls, list_datasets
+from metaharvest.sources.calls import LIST, PORTAL_RUN, SHOW, dedupe_calls, list_dataset_names
 
 SHOW_KEY = PORTAL_RUN + ["dataset_name"]
 
@@ -29,7 +29,7 @@ def _positioned_shows(parsed: DataFrame) -> DataFrame:
         .repartition(*SHOW_KEY)
         .dropDuplicates(SHOW_KEY + ["call_id"])
     )
-    listing = list_datasets(parsed)
+    listing = list_dataset_names(parsed)
     return shows.join(listing, SHOW_KEY, "left")
 
 
@@ -149,7 +149,7 @@ def portal_harvest_summary(parsed: DataFrame) -> DataFrame:
         F.min("fetched_at").alias("first_at"),
         F.max("fetched_at").alias("last_at"),
     )
-    listed = list_datasets(parsed).groupBy(*PORTAL_RUN).agg(F.count("*").alias("listed"))
+    listed = list_dataset_names(parsed).groupBy(*PORTAL_RUN).agg(F.count("*").alias("listed"))
     kept, _ = isolate_portal_failures(parsed)
     kept_counts = kept.groupBy(*PORTAL_RUN).agg(F.count("*").alias("kept"))
     return per_call.join(listed, PORTAL_RUN, "left").join(kept_counts, PORTAL_RUN, "left").select(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metaharvest.operators.search import latest_per_key
-from metaharvest.sources.calls import LIST, PORTAL_RUN, SHOW, list_datasets
+from metaharvest.sources.calls import LIST, PORTAL_RUN, SHOW, list_dataset_names
 
 
 def latest_dataset_versions(parsed: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def dataset_changes_between_runs(parsed: DataFrame) -> DataFrame:
     prev = harvests.withColumn(
         "prev_run", F.lag("run_id").over(Window.partitionBy("portal_url").orderBy("run_id"))
     ).filter(F.col("prev_run").isNotNull())
-    names = list_datasets(parsed).select(*PORTAL_RUN, "dataset_name")
+    names = list_dataset_names(parsed).select(*PORTAL_RUN, "dataset_name")
     key = ["portal_url", "run_id", "dataset_name"]
     now_k = names.join(prev, PORTAL_RUN).select(*key, "prev_run", F.lit(True).alias("in_now"))
     before_k = names.withColumnRenamed("run_id", "prev_run").join(

@@ -49,7 +49,7 @@ def replay_calls(portals: DataFrame, api_calls: DataFrame) -> DataFrame:
     return api_calls.join(portals.select("portal_url").distinct(), "portal_url", "left_semi")
 
 
-def kept_datasets(
+def kept_records(
     portals: DataFrame | None, api_calls: DataFrame, limit: int | None
 ) -> tuple[DataFrame, DataFrame]:
     """Fetches kept by failure isolation (for the listed portals), and failures."""
@@ -213,11 +213,11 @@ def harvest_catalog_load(
     """Many-portal load; returns (appended catalog rows, portal failures).
 
     Portals come from the harvest lists, calls are replayed from the
-    landing table, each portal keeps its first ``limit`` datasets before
+    landing table, each portal keeps its first ``limit`` records before
     any failure, batches are flattened with full cleaning and the id filter.
     """
-    kept, failures = kept_datasets(harvest_portals(source_lines, list_prefix), api_calls, limit)
-    return _load(spark, kept, flatten.flatten_datasets, tables, stop_after), failures
+    kept, failures = kept_records(harvest_portals(source_lines, list_prefix), api_calls, limit)
+    return _load(spark, kept, flatten.flatten_dataset, tables, stop_after), failures
 
 
 def live_harvest_catalog_load(
@@ -280,9 +280,9 @@ def harvest_single_portal_load(
     tables: LoadTables,
     limit: int = 5,
 ) -> DataFrame:
-    """One-portal load: first ``limit`` datasets, light cleaning, no id filter."""
+    """One-portal load: first ``limit`` records, light cleaning, no id filter."""
     calls = api_calls.filter(F.col("portal_url") == portal_url)
-    kept, _ = kept_datasets(None, calls, limit)
+    kept, _ = kept_records(None, calls, limit)
     return _load(spark, kept, flatten.flatten_single_portal, tables, None)
 
 
@@ -337,7 +337,7 @@ def harvest_search_index(
     limit: int | None = 1,
 ) -> DataFrame:
     """Whole indexing job: the index after all runs, one row per document id."""
-    kept, _ = kept_datasets(harvest_portals(source_lines), api_calls, limit)
+    kept, _ = kept_records(harvest_portals(source_lines), api_calls, limit)
     index = upsert_index(spark, documents_of(kept), index_dir)
     return index.select("doc_id", "run_id", "call_id", *DOCUMENT_FIELDS)
 
@@ -356,11 +356,11 @@ def harvest_to_catalog_and_index(
     and the index merge both read that landing, so the calls are replayed
     (or fetched) a single time.
     """
-    kept, failures = kept_datasets(harvest_portals(source_lines), api_calls, limit)
+    kept, failures = kept_records(harvest_portals(source_lines), api_calls, limit)
     landing = f"{tables.work}/kept"
     kept.write.mode("overwrite").parquet(landing)
     landed = spark.read.parquet(landing)
-    _load(spark, landed, flatten.flatten_datasets, tables, None)
+    _load(spark, landed, flatten.flatten_dataset, tables, None)
     upsert_index(spark, documents_of(landed), index_dir)
     out = landed.select(
         "call_id",

@@ -14,7 +14,7 @@ def portal_resource_listing(
     source_lines: DataFrame, api_calls: DataFrame, limit: int = 1000,
     prefix: str = "lists/candidates-",
 ) -> DataFrame:
-    """Resources of the first ``limit`` datasets of every candidate portal line.
+    """Resources of the first ``limit`` records of every candidate portal line.
 
     A line matches the calls whose ``portal_url`` equals it exactly; a line
     repeated in the lists repeats its rows.

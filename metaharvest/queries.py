@@ -27,7 +27,7 @@ def _parsed_calls(spark: SparkSession, folder: str) -> DataFrame:
     return calls_src.land_parsed_calls(load_table(spark, folder, "api_calls"))
 
 
-def _kept_datasets(spark: SparkSession, folder: str, limit: int | None = None) -> DataFrame:
+def _kept_records(spark: SparkSession, folder: str, limit: int | None = None) -> DataFrame:
     kept, _ = harvest.isolate_portal_failures(_parsed_calls(spark, folder), limit)
     return kept
 
@@ -120,7 +120,7 @@ def preview_country_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def isolate_portal_failures(spark: SparkSession, folder: str) -> DataFrame:
     """Fetches kept before each portal's first failure (no limit)."""
-    return _kept_datasets(spark, folder).select(
+    return _kept_records(spark, folder).select(
         "run_id", "portal_url", "pos", "call_id", "dataset_name"
     )
 
@@ -136,7 +136,7 @@ def portal_harvest_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def portal_availability(spark: SparkSession, folder: str) -> DataFrame:
-    """Per portal across runs: dead, cut and clean harvests and datasets kept."""
+    """Per portal across runs: dead, cut and clean harvests and records kept."""
     return harvest.portal_availability(_parsed_calls(spark, folder))
 
 
@@ -147,35 +147,35 @@ def paginate_dataset_lists(spark: SparkSession, folder: str) -> DataFrame:
 
 def resource_listing(spark: SparkSession, folder: str) -> DataFrame:
     """One row per resource of each kept dataset."""
-    return flatten.resource_listing(_kept_datasets(spark, folder))
+    return flatten.resource_listing(_kept_records(spark, folder))
 
 
-def flatten_datasets(spark: SparkSession, folder: str) -> DataFrame:
-    """Kept datasets as staging strings (many-portal cleaning)."""
-    return flatten.flatten_datasets(_kept_datasets(spark, folder))
+def flatten_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept records as staging strings (many-portal cleaning)."""
+    return flatten.flatten_dataset(_kept_records(spark, folder))
 
 
 def flatten_single_portal(spark: SparkSession, folder: str) -> DataFrame:
-    """Kept datasets as staging strings (one-portal cleaning)."""
-    return flatten.flatten_single_portal(_kept_datasets(spark, folder))
+    """Kept records as staging strings (one-portal cleaning)."""
+    return flatten.flatten_single_portal(_kept_records(spark, folder))
 
 
 def to_search_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Kept datasets as search documents."""
-    return search.to_search_documents(_kept_datasets(spark, folder))
+    """Kept records as search documents."""
+    return search.to_search_documents(_kept_records(spark, folder))
 
 
 def count_resources_by_country_lossless(spark: SparkSession, folder: str) -> DataFrame:
     """Resources per country counted before the catalog's lossy map."""
     return analytics.count_resources_by_country(
-        flatten.resource_listing(_kept_datasets(spark, folder))
+        flatten.resource_listing(_kept_records(spark, folder))
     )
 
 
 def count_resources_by_format_lossless(spark: SparkSession, folder: str) -> DataFrame:
     """Resources per exact format counted before the catalog's lossy map."""
     return analytics.count_resources_by_format(
-        flatten.resource_listing(_kept_datasets(spark, folder))
+        flatten.resource_listing(_kept_records(spark, folder))
     )
 
 
@@ -248,7 +248,7 @@ def reconcile_index_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mirror_dataset_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Catalog datasets grouped by shared resource URLs (connected components)."""
+    """Catalog records grouped by shared resource URLs (connected components)."""
     from metaharvest.operators.components import mirror_dataset_groups as mirrors
 
     return mirrors(_catalog(spark, folder))
@@ -265,7 +265,7 @@ def latest_dataset_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dataset_changes_between_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """Datasets added, removed or changed between successive harvests."""
+    """Records added, removed or changed between successive harvests."""
     from metaharvest.operators.versions import dataset_changes_between_runs as changes
 
     return changes(_parsed_calls(spark, folder))
@@ -416,7 +416,7 @@ def busiest_portal(api_calls: DataFrame) -> str:
 
 
 def portal_dataset_listing(spark: SparkSession, folder: str) -> DataFrame:
-    """Up to 1000 datasets of one portal with their main fields."""
+    """Up to 1000 records of one portal with their main fields."""
     calls = load_table(spark, folder, "api_calls")
     portal = busiest_portal(calls)
     kept, _ = harvest.isolate_portal_failures(
@@ -426,7 +426,7 @@ def portal_dataset_listing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def portal_resource_listing(spark: SparkSession, folder: str) -> DataFrame:
-    """Resources of up to 1000 datasets of every candidate portal line."""
+    """Resources of up to 1000 records of every candidate portal line."""
     from metaharvest.plans.listing_jobs import portal_resource_listing as listing
 
     return listing(load_table(spark, folder, "source_lines"), load_table(spark, folder, "api_calls"))
@@ -451,7 +451,7 @@ def write_search_index(spark: SparkSession, folder: str) -> DataFrame:
     """Search documents exported as bulk JSON lines."""
     from metaharvest.plans.search_index import write_search_index as export
 
-    docs = search.to_search_documents(_kept_datasets(spark, folder))
+    docs = search.to_search_documents(_kept_records(spark, folder))
     return export(spark, docs, scratch_dir(spark, "bulk"))
 
 
@@ -500,7 +500,7 @@ def resume_interrupted_harvest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def harvest_single_portal_load(spark: SparkSession, folder: str) -> DataFrame:
-    """One-portal load (busiest portal, first five datasets)."""
+    """One-portal load (busiest portal, first five records)."""
     from metaharvest.plans import harvest_flows
 
     calls = load_table(spark, folder, "api_calls")
@@ -527,7 +527,8 @@ def harvest_to_catalog_and_index(spark: SparkSession, folder: str) -> DataFrame:
 def _stream_of(spark: SparkSession, folder: str, name: str) -> DataFrame:
     from metaharvest.streaming.jobs import read_stream
 
-    return read_stream(spark, f"{folder.rstrip('/')}/{name}.parquet")
+    # a pattern may match one file or a folder of them; a plain path must be a folder
+    return read_stream(spark, f"{folder.rstrip('/')}/{name}.parque[t]")
 
 
 def stream_dedupe_calls(spark: SparkSession, folder: str) -> DataFrame:
@@ -594,16 +595,16 @@ def stream_harvest_to_staging(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.read_recomputed(spark, f"{work}/out").select("call_id", *STAGING_COLUMNS)
 
 
-def list_datasets(spark: SparkSession, folder: str) -> DataFrame:
+def list_dataset_names(spark: SparkSession, folder: str) -> DataFrame:
     """Dataset names of every good list page, per run and portal, with positions."""
-    return calls_src.list_datasets(_parsed_calls(spark, folder)).select(
+    return calls_src.list_dataset_names(_parsed_calls(spark, folder)).select(
         "run_id", "portal_url", "pos", "dataset_name"
     )
 
 
-def parse_datasets(spark: SparkSession, folder: str) -> DataFrame:
+def parse_records(spark: SparkSession, folder: str) -> DataFrame:
     """Typed dataset rows of every good fetch (no failure isolation)."""
-    parsed = calls_src.parse_datasets(_parsed_calls(spark, folder))
+    parsed = calls_src.parse_records(_parsed_calls(spark, folder))
     return parsed.select(
         "call_id", "run_id", "portal_url", "dataset_name", "fetched_at",
         *[F.col(f"dataset.{c}").alias(c) for c in

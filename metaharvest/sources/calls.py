@@ -101,7 +101,7 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     return df
 
 
-def parse_datasets(calls: DataFrame) -> DataFrame:
+def parse_records(calls: DataFrame) -> DataFrame:
     """Typed dataset rows (one per good ``package_show`` call) with their call keys."""
     parsed = calls if "dataset" in calls.columns else parse_calls(calls)
     return parsed.filter((F.col("action") == SHOW) & F.col("good")).select(
@@ -109,7 +109,7 @@ def parse_datasets(calls: DataFrame) -> DataFrame:
     )
 
 
-def list_datasets(parsed: DataFrame, limit: int | None = None) -> DataFrame:
+def list_dataset_names(parsed: DataFrame, limit: int | None = None) -> DataFrame:
     """Names listed per (run, portal): ``pos = page_offset + index`` of good list pages.
 
     A name listed at several positions keeps its smallest. With ``limit``,

@@ -20,18 +20,18 @@ STEPS = {
     "count_resources_by_format_lossless": [
         "good_calls", "listing", "isolate_portal_failures", "resource_listing",
     ],
-    "kept_datasets": ["good_calls", "listing", "isolate_portal_failures"],
-    "flatten_datasets": ["good_calls", "listing", "isolate_portal_failures", "kept_datasets"],
-    "flatten_single_portal": ["good_calls", "listing", "isolate_portal_failures", "kept_datasets"],
+    "kept_records": ["good_calls", "listing", "isolate_portal_failures"],
+    "flatten_dataset": ["good_calls", "listing", "isolate_portal_failures", "kept_records"],
+    "flatten_single_portal": ["good_calls", "listing", "isolate_portal_failures", "kept_records"],
     "latest_dataset_versions": ["good_calls"],
-    "list_datasets": ["good_calls", "listing"],
+    "list_dataset_names": ["good_calls", "listing"],
     "dataset_changes_between_runs": ["good_calls", "listing"],
     "overwrite_table_with_limit": ["load_delimited"],
     "delimited_table_roundtrip": ["load_delimited"],
     "stream_hourly_call_counts": ["good_calls"],
     "portal_dataset_listing": ["good_calls", "listing", "isolate_portal_failures"],
     "harvest_catalog_load": [
-        "good_calls", "listing", "isolate_portal_failures", "kept_datasets", "flatten_datasets",
+        "good_calls", "listing", "isolate_portal_failures", "kept_records", "flatten_dataset",
     ],
     "portal_availability": [
         "good_calls", "listing", "isolate_portal_failures", "portal_harvest_summary", "portal_failures",
@@ -43,7 +43,7 @@ SAME_AS = {
     "resume_interrupted_harvest": "harvest_catalog_load",
     "stream_index_upserts": "upsert_documents",
     "stream_portal_failures": "portal_failures",
-    "stream_harvest_to_staging": "flatten_datasets",
+    "stream_harvest_to_staging": "flatten_dataset",
 }
 
 

@@ -13,4 +13,4 @@ SELECT call_id,
   replace(translate(coalesce(array_to_string(list_transform(json_extract(doc, '$.result.resources[*]'),
       lambda r: coalesce(json_extract_string(r, '$.description'), 'null')), ','), ''),
       chr(13) || chr(10), '  '), ' "', ' ') AS descriptions
-FROM kept_datasets
+FROM kept_records

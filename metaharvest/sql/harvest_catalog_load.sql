@@ -1,6 +1,6 @@
 WITH portals AS (SELECT DISTINCT line AS portal_url FROM source_lines WHERE starts_with(path, 'lists/harvest-')),
 b AS (
-  SELECT f.*, k.run_id FROM flatten_datasets f JOIN isolate_portal_failures k USING (call_id)
+  SELECT f.*, k.run_id FROM flatten_dataset f JOIN isolate_portal_failures k USING (call_id)
   WHERE k.pos < 1 AND k.portal_url IN (SELECT portal_url FROM portals)
 ),
 pieces AS (

@@ -207,4 +207,4 @@ def portal_failures_of(parsed: DataFrame) -> DataFrame:
 def staging_rows_of(parsed: DataFrame) -> DataFrame:
     """Staging rows of some portal-runs, from their parsed calls."""
     kept, _ = harvest.isolate_portal_failures(parsed)
-    return flatten.flatten_datasets(kept, keep=["call_id", "run_id", "portal_url"])
+    return flatten.flatten_dataset(kept, keep=["call_id", "run_id", "portal_url"])

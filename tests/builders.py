@@ -1,4 +1,4 @@
-"""Small made-up inputs for tests: datasets, recorded calls and catalog rows.
+"""Small made-up inputs for tests: records, recorded calls and catalog rows.
 
 All portals, names and bodies here are invented for the tests.
 """

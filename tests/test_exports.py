@@ -51,7 +51,7 @@ def test_bulk_export_keeps_nulls_and_ids_outside(spark, tmp_path):
     written = [r.value for r in spark.read.text(str(tmp_path / "bulk")).collect()]
     assert len(written) == 1 and "café" in written[0]
     line = json.loads(written[0])
-    assert line["_index"] == "datasets" and line["_id"] == "x-1" and line["_source"] == doc
+    assert line["_index"] == "records" and line["_id"] == "x-1" and line["_source"] == doc
 
 
 def test_quarantine(spark, tmp_path):
@@ -105,4 +105,4 @@ def test_send_bulk_in_batches(spark, tmp_path):
     lines = [json.loads(x) for b in bodies for x in b.splitlines()]
     assert sorted(x["_id"] for x in lines) == sorted(f"id-{i}" for i in range(25))
     assert all(len(b.splitlines()) <= 10 for b in bodies)
-    assert all(x["_index"] == "datasets" and x["_source"]["title"] is None for x in lines)
+    assert all(x["_index"] == "records" and x["_source"]["title"] is None for x in lines)

@@ -10,7 +10,7 @@ from metaharvest.functions import (
 )
 from metaharvest.functions.countries import country_names
 from metaharvest.operators import analytics
-from metaharvest.operators.flatten import flatten_datasets
+from metaharvest.operators.flatten import flatten_dataset
 from metaharvest.operators.promote import promote_staging
 from metaharvest.sources.calls import parse_calls
 
@@ -79,7 +79,7 @@ def _edge_catalog(spark):
         c.show(1, "http://p.example/", i, dataset(i, res))
     parsed = parse_calls(c.frame(spark))
     shows = parsed.filter("action = 'package_show'")
-    return promote_staging(flatten_datasets(shows))
+    return promote_staging(flatten_dataset(shows))
 
 
 def test_promoted_maps(spark):
@@ -115,7 +115,7 @@ def test_flatten_null_handling(spark):
                  groups=None, tags=[{"display_name": None}], description=None)
     c.listing(1, "http://p/", ["x-1"])
     c.show(1, "http://p/", "x-1", ds)
-    row = flatten_datasets(parse_calls(c.frame(spark)).filter("action = 'package_show'")).first()
+    row = flatten_dataset(parse_calls(c.frame(spark)).filter("action = 'package_show'")).first()
     assert row.title is None
     assert row.author == "null" and row.organization == "" and row.groups == ""
     assert row.tags == "null" and row.resources == "CSV null" and row.descriptions == "null"

@@ -93,7 +93,7 @@ def test_pagination_chain(spark):
 
 
 def fake_transport(url, timeout):
-    """Made-up portal that lists two datasets and serves one of them."""
+    """Made-up portal that lists two records and serves one of them."""
     if "package_list" in url:
         return 200, json.dumps({"success": True, "result": ["a", "b"]}), None
     if url.endswith("id=a"):

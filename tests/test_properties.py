@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from metaharvest.operators import analytics
-from metaharvest.operators.flatten import flatten_datasets
+from metaharvest.operators.flatten import flatten_dataset
 from metaharvest.operators.promote import promote_staging
 from metaharvest.sources.calls import parse_calls
 from metaharvest.sources.tables import load_table
@@ -41,17 +41,17 @@ resources = st.lists(st.tuples(formats, hosts, tlds), min_size=1, max_size=6, un
 
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(resources, min_size=1, max_size=5))
-def test_flatten_then_promote_round_trip(spark, datasets):
+def test_flatten_then_promote_round_trip(spark, records):
     c = Calls()
-    names = [f"d{i}" for i in range(len(datasets))]
+    names = [f"d{i}" for i in range(len(records))]
     c.listing(1, "http://p.example/", names)
     expected = {}
-    for name, res in zip(names, datasets):
+    for name, res in zip(names, records):
         pairs = [(f, f"http://{h}.example.{t}/{f}") for f, h, t in res]
         expected[f"{name}-id"] = pairs
         c.show(1, "http://p.example/", name, dataset(f"{name}-id", pairs))
     shows = parse_calls(c.frame(spark)).filter("action = 'package_show'")
-    promoted = promote_staging(flatten_datasets(shows))
+    promoted = promote_staging(flatten_dataset(shows))
     got = {r.id: [(e.key, e.value) for e in r.entries]
            for r in promoted.select("id", F.map_entries("resources").alias("entries")).collect()}
     assert got == expected
