@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 BLANK = "▁"
 NEVER = np.iinfo(np.int64).max
 # Characters that are cut into words at once, and different words remembered by a task.
-BLOCK_CHARS = 500_000
-KNOWN_WORDS = 100_000
+BLOCK_CHARS = 1_000_000
+KNOWN_WORDS = 400_000
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -154,7 +154,7 @@ class PieceVocabulary:
         count, length = len(words), prefix.shape[1] - 1
         last = np.full((count, length + 1), -1, np.int64)
         back = np.zeros((count, length + 1), np.int64)
-        memo = self.__dict__.setdefault("_memo", (np.full(1 << 20, -1, np.int64), np.zeros(1 << 20, bool)))
+        memo = self.__dict__.setdefault("_memo", (np.full(1 << 21, -1, np.int64), np.zeros(1 << 21, bool)))
         for end in range(1, length + 1):
             best = np.zeros(count, np.int64)
             for size, (hashes, ids, power) in self.lookup.items():
@@ -167,7 +167,7 @@ class PieceVocabulary:
                 if start and len(rows):
                     before = last[rows, start]
                     pair = before * self.size + piece
-                    slot = (pair * 0x9E3779B1 >> 12) & ((1 << 20) - 1)
+                    slot = (pair * 0x9E3779B1 >> 12) & ((1 << 21) - 1)
                     new = np.flatnonzero(memo[0][slot] != pair)
                     fits = memo[1][slot]
                     if len(new):
