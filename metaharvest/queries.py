@@ -18,6 +18,8 @@ from metaharvest.sources import lines as lines_src
 from metaharvest.sources.tables import load_table
 from metaharvest.workspace import scratch_dir, unique_table_name
 
+SEARCHES = ["air quality", "road works budget", "población"]
+
 
 def _catalog(spark: SparkSession, folder: str) -> DataFrame:
     return load_table(spark, folder, "dataset_catalog")
@@ -610,3 +612,38 @@ def parse_records(spark: SparkSession, folder: str) -> DataFrame:
         *[F.col(f"dataset.{c}").alias(c) for c in
           ["id", "name", "title", "author", "license_title", "organization", "groups", "tags", "resources"]],
     ).dropDuplicates(["call_id"])
+
+
+def typed_replies(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed fields of every good record reply, wrongly typed values included."""
+    from metaharvest.sources.replies import read_records
+
+    keep = ["call_id", "portal_url", "dataset_name"]
+    recorded = load_table(spark, folder, "api_calls").filter(F.col("action") == calls_src.SHOW)
+    tables = {"api_calls": recorded, "loose_replies": load_table(spark, folder, "loose_replies")}
+    first, second = (
+        read_records(calls, keep).select(F.lit(name).alias("source"), "*") for name, calls in tables.items()
+    )
+    return first.unionByName(second)
+
+
+def current_portal_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Each portal's current records, written as a table that replaces its earlier state."""
+    from metaharvest.operators.current import current_portal_catalog as current
+    from metaharvest.plans.tables import replace_table
+
+    return replace_table(current(load_table(spark, folder, "api_calls")), unique_table_name("current_catalog"))
+
+
+def portal_metadata_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Scorecard of the metadata that each portal's current records carry."""
+    from metaharvest.operators import current
+
+    return current.portal_metadata_quality(current.current_portal_catalog(load_table(spark, folder, "api_calls")))
+
+
+def rank_index_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Indexed documents that match each of ``SEARCHES``, with their relevance."""
+    from metaharvest.operators.ranking import rank_documents
+
+    return rank_documents(upsert_documents(spark, folder), SEARCHES)
