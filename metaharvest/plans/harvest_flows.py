@@ -24,6 +24,7 @@ from metaharvest.plans.merge import merge_latest, read_merged
 from metaharvest.schemas import CATALOG, CATALOG_COLUMNS, DOCUMENT_FIELDS, STAGING, STAGING_COLUMNS
 from metaharvest.sources.calls import land_parsed_calls
 from metaharvest.sources.lines import lines_under
+from metaharvest.workspace import store
 
 BATCH_KEYS = ["run_id", "call_id"]
 
@@ -300,6 +301,29 @@ def insert_staging_into_catalog(
     return batch
 
 
+def harvest_into_tables(
+    spark: SparkSession,
+    source_lines: DataFrame,
+    api_calls: DataFrame,
+    staging: tuple[str, str],
+    catalog: tuple[str, str],
+    limit: int | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Many-portal load that appends to tables already in use; (catalog table, portal failures).
+
+    ``staging`` and ``catalog`` are each a table's name and the folder it gets if
+    it doesn't exist yet. Existing rows stay as they are and nothing is
+    deduplicated, so loading the same calls again appends them again. Both tables
+    get the same batch, which is computed once.
+    """
+    from metaharvest.plans.tables import append_catalog, append_staging
+
+    kept, failures = kept_records(harvest_portals(source_lines), api_calls, limit)
+    batch = store(flatten.flatten_dataset(kept).select(*STAGING_COLUMNS), "harvest-batch")
+    append_staging(spark, batch, *staging)
+    return append_catalog(spark, promote.promote_staging(batch), *catalog), failures
+
+
 # ---- search index ---------------------------------------------------------------
 
 INDEX_KEYS = ["doc_id", "run_id", "call_id", "fetched_at"]

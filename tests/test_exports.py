@@ -2,12 +2,13 @@
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from metaharvest.operators.search import to_search_documents
 from metaharvest.plans import reports
 from metaharvest.plans.quality_jobs import quarantine_invalid_staging
-from metaharvest.plans.search_index import write_search_index
+from metaharvest.plans.search_index import rejections, send_bulk, write_search_index
 from metaharvest.sources.calls import parse_calls
 
 from builders import Calls, dataset
@@ -76,7 +77,7 @@ def test_resource_link_filter_output_file(spark, tmp_path):
 
 
 class FolderSender:
-    """Made-up bulk endpoint: each request body is stored as one file."""
+    """Made-up bulk endpoint: each request body is stored as one file, and id-7 is rejected."""
 
     def __init__(self, folder):
         self.folder = str(folder)
@@ -87,10 +88,12 @@ class FolderSender:
 
         with open(os.path.join(self.folder, uuid.uuid4().hex), "w", encoding="utf-8") as f:
             f.write(body)
+        ids = [json.loads(line)["index"]["_id"] for line in body.splitlines()[::2]]
+        answers = [{"status": 201} if i != "id-7" else {"status": 400, "error": {"type": "made up"}} for i in ids]
+        return json.dumps({"items": [{"index": answer} for answer in answers]})
 
 
 def test_send_bulk_in_batches(spark, tmp_path):
-    from metaharvest.plans.search_index import send_bulk
 
     docs = spark.createDataFrame(
         [(f"id-{i}", i, f"n{i}", None, [], "", [], None, None, []) for i in range(25)],
@@ -100,9 +103,15 @@ def test_send_bulk_in_batches(spark, tmp_path):
     ).repartition(2)
     out = tmp_path / "sent"
     out.mkdir()
-    send_bulk(docs, FolderSender(out), batch_size=10)
-    bodies = [p.read_text(encoding="utf-8") for p in out.iterdir()]
-    lines = [json.loads(x) for b in bodies for x in b.splitlines()]
-    assert sorted(x["_id"] for x in lines) == sorted(f"id-{i}" for i in range(25))
-    assert all(len(b.splitlines()) <= 10 for b in bodies)
-    assert all(x["_index"] == "records" and x["_source"]["title"] is None for x in lines)
+    rejected = send_bulk(docs, FolderSender(out), batch_size=10).collect()
+    assert [(r.doc_id, r.status, json.loads(r.error)) for r in rejected] == [("id-7", 400, {"type": "made up"})]
+    bodies = [[json.loads(x) for x in p.read_text(encoding="utf-8").splitlines()] for p in out.iterdir()]
+    assert all(len(b) <= 20 for b in bodies)
+    actions, sources = [x for b in bodies for x in b[::2]], [x for b in bodies for x in b[1::2]]
+    assert {a["index"]["_id"]: s["name"] for a, s in zip(actions, sources)} == {f"id-{i}": f"n{i}" for i in range(25)}
+    assert all(a["index"]["_index"] == "records" for a in actions) and all(s["title"] is None for s in sources)
+
+
+def test_a_reply_that_skips_documents_is_an_error():
+    with pytest.raises(RuntimeError):
+        rejections('{"errors": false, "items": []}', ["a"])
