@@ -6,9 +6,11 @@ documents of each are counted, lines above the limits are removed, and
 documents that lose most of their words that way are rejected, as are those
 that are too short or repeat themselves.
 
-Copies of one document share all their lines but are no boilerplate. A
-document is therefore counted by the smallest hash of its word runs, which
-nearly all copies and near copies of it have in common.
+Copies of one document share all their lines but are no boilerplate, so a
+group of copies should count as about one document. Equal texts count once. A
+text of which nearly all word runs are also in ``n`` texts of the host counts
+as ``1 / n``; one with more words of its own counts in full, however long the
+passages that it shares with others.
 """
 
 from __future__ import annotations
@@ -28,6 +30,9 @@ from metaharvest.workspace import store
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
+# A text is compared by this many of its word runs, and is a near copy if at most this share is its own.
+SKETCH = 64
+OWN_SHARE = 1 / 8
 # Line hashes of 8 bytes that every task may hold; beyond it documents are joined with theirs.
 HELD_LINES = 1_000_000
 _SPACE = " \t\n\r\x0b\x0c"
@@ -39,8 +44,8 @@ class Limits:
     """When a line is boilerplate and a document is rejected.
 
     A line goes once more than ``line_documents`` different documents of a
-    host have it and they are over ``line_share`` of the host's documents. A
-    document is depleted if fewer than ``min_words`` words or less than
+    host have it and they are over ``line_share`` of the host's different
+    documents. A document is depleted if fewer than ``min_words`` words or less than
     ``min_left`` of its words stay.
     """
 
@@ -107,38 +112,63 @@ def host_seed(host: str | None) -> int:
     return xxhash.xxh64_intdigest(b"" if host is None else b"=" + host.encode())
 
 
-def _document_key(text: str) -> int:
+def _sketch(text: str) -> np.ndarray:
+    """The ``SKETCH`` smallest hashes of the text's runs of 4 words (of all words if it has fewer)."""
     codes = _word_codes(text.lower().encode().split())
-    runs = _runs(codes, min(4, len(codes))) if len(codes) else np.zeros(1, np.uint64)
-    return int(runs.min()) - (1 << 63)
+    return np.unique(_runs(codes, min(4, len(codes))))[:SKETCH] if len(codes) else np.zeros(0, np.uint64)
 
 
-def host_lines(docs: DataFrame) -> DataFrame:
-    """(``line``, ``document``, ``host``) for each different line of each text of (``host``, ``text``)."""
+def host_texts(docs: DataFrame) -> DataFrame:
+    """Each different text of (``host``, ``text``): its hash ``document``, line keys ``lines`` and sketch ``runs``.
+
+    All keys differ between hosts.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lines, documents, hosts = [], [], []
+            hosts, documents, lines, runs = [], [], [], []
             for host, text in zip(batch.column("host").to_pylist(), batch.column("text").to_pylist()):
-                seed = host_seed(host)
-                own = {line_key(line, seed) for line in (text or "").split("\n")} - {0}
-                lines += own
-                documents += [_document_key(text)] * len(own) if own else []
-                hosts += [seed - (1 << 63)] * len(own)
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (lines, documents, hosts)], ["line", "document", "host"])
+                seed, text = host_seed(host), text or ""
+                hosts.append(seed - (1 << 63))
+                documents.append(xxhash.xxh64_intdigest(text.encode(), seed) - (1 << 63))
+                lines.append(list({line_key(line, seed) for line in text.split("\n")} - {0}))
+                runs.append((_sketch(text) ^ np.uint64(seed)).view(np.int64))
+            keys = pa.list_(pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(hosts, pa.int64()), pa.array(documents, pa.int64()), pa.array(lines, keys), pa.array(runs, keys)],
+                ["host", "document", "lines", "runs"],
+            )
+
+    found = docs.mapInArrow(run, "host long, document long, lines array<long>, runs array<long>")
+    return found.dropDuplicates(["document"])
 
-    return docs.mapInArrow(run, "line long, document long, host long")
+
+def copy_weights(texts: DataFrame) -> DataFrame:
+    """(``document``, ``weight``) of the near copies among :func:`host_texts`; the weights of a group add up to about 1."""
+    runs = texts.select("document", F.size("runs").alias("n"), F.explode("runs").alias("run"))
+    shared = store(runs.groupBy("run").agg(F.count("*").alias("texts")).filter("texts > 1"), "shared-runs")
+    # how many texts have each run, in rising order, without the leading ones of the text's own runs
+    spare = F.floor(F.col("n") * OWN_SHARE) - (F.col("n") - F.size("texts"))
+    return (
+        runs.join(shared, "run").groupBy("document", "n").agg(F.sort_array(F.collect_list("texts")).alias("texts"))
+        .filter(spare >= 0)
+        .select("document", (1 / F.get("texts", spare.cast("int"))).alias("weight"))
+    )
 
 
 def boilerplate_lines(docs: DataFrame, limits: Limits) -> DataFrame:
     """(``line``): keys of the lines above the limits, over all rows of (``host``, ``text``)."""
-    seed = F.udf(lambda h: host_seed(h) - (1 << 63), "long")
-    sizes = docs.groupBy("host").count().select(seed("host").alias("host"), "count")
+    texts = store(host_texts(docs), "host-texts")
+    weighed = texts.select("host", "document", "lines").join(copy_weights(texts), "document", "left").fillna(1.0, ["weight"])
+    weighed = store(weighed.select("host", "lines", "weight"), "weighed-texts")
+    documents = F.round(F.sum("weight"), 6)
+    sizes = weighed.groupBy("host").agg(documents.alias("size"))
     counted = (
-        host_lines(docs).groupBy("host", "line").agg(F.count_distinct("document").alias("documents"))
+        weighed.select("host", "weight", F.explode("lines").alias("line"))
+        .groupBy("host", "line").agg(documents.alias("documents"))
         .filter(F.col("documents") > limits.line_documents)
     )
-    return counted.join(sizes, "host").filter(F.col("documents") > limits.line_share * F.col("count")).select("line")
+    return counted.join(sizes, "host").filter(F.col("documents") > limits.line_share * F.col("size")).select("line")
 
 
 def _judge(limits: Limits, held: frozenset[int] | None) -> Callable:

@@ -63,6 +63,32 @@ def test_boilerplate_goes_and_clean_documents_stay(spark, held_lines):
     assert "Menu" not in texts[0] and texts[0] == data[0][1].split("\n", 1)[1] and texts[900] == data[-5][1]
 
 
+def words(rng, n):
+    return " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(n))
+
+
+def removed(spark, texts):
+    """Made-up lines that go from texts of one host."""
+    docs = spark.createDataFrame([("h", t) for t in texts], "host string, text string")
+    gone = {r.line for r in quality.boilerplate_lines(docs, quality.Limits()).collect()}
+    return {x for t in texts for x in t.split("\n") if quality.line_key(x, quality.host_seed("h")) in gone}
+
+
+def test_documents_that_share_a_long_passage_count_in_full(spark):
+    rng = random.Random(5)
+    notice = words(rng, 70)
+    texts = [f"{notice}\n{words(rng, 20)}" for _ in range(30)] + [words(rng, 40) for _ in range(170)]
+    assert removed(spark, texts) == {notice}
+
+
+def test_copies_do_not_raise_the_bar(spark):
+    rng = random.Random(6)
+    menu, page = words(rng, 5), words(rng, 80)
+    texts = [f"{menu}\n{words(rng, 40)}" for _ in range(30)] + [words(rng, 40) for _ in range(10)]
+    texts += [page] * 300 + [f"{page} {words(rng, 1)}" for _ in range(300)]
+    assert removed(spark, texts) == {menu}
+
+
 def test_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert quality.judge_quality(docs).count() == 0
