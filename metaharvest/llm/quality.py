@@ -45,12 +45,14 @@ class Limits:
 
     A line goes once more than ``line_documents`` different documents of a
     host have it and they are over ``line_share`` of the host's different
-    documents. A document is depleted if fewer than ``min_words`` words or less than
+    documents, or over ``any_share_documents`` however large the host is. A
+    document is depleted if fewer than ``min_words`` words or less than
     ``min_left`` of its words stay.
     """
 
     line_documents: int = 20
     line_share: float = 0.1
+    any_share_documents: int = 40
     min_words: int = 20
     min_left: float = 1 / 3
     max_repeated_percent: int = 30
@@ -168,7 +170,8 @@ def boilerplate_lines(docs: DataFrame, limits: Limits) -> DataFrame:
         .groupBy("host", "line").agg(documents.alias("documents"))
         .filter(F.col("documents") > limits.line_documents)
     )
-    return counted.join(sizes, "host").filter(F.col("documents") > limits.line_share * F.col("size")).select("line")
+    common = (F.col("documents") > limits.line_share * F.col("size")) | (F.col("documents") > limits.any_share_documents)
+    return counted.join(sizes, "host").filter(common).select("line")
 
 
 def _judge(limits: Limits, held: frozenset[int] | None) -> Callable:

@@ -89,6 +89,13 @@ def test_copies_do_not_raise_the_bar(spark):
     assert removed(spark, texts) == {menu}
 
 
+def test_many_documents_suffice_in_a_large_host(spark):
+    rng = random.Random(7)
+    menu, rare = words(rng, 5), words(rng, 5)
+    texts = [f"{menu}\n{words(rng, 30)}" for _ in range(60)] + [f"{rare}\n{words(rng, 30)}" for _ in range(30)]
+    assert removed(spark, texts + [words(rng, 30) for _ in range(900)]) == {menu}
+
+
 def test_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert quality.judge_quality(docs).count() == 0
