@@ -96,6 +96,16 @@ def test_many_documents_suffice_in_a_large_host(spark):
     assert removed(spark, texts + [words(rng, 30) for _ in range(900)]) == {menu}
 
 
+def test_too_few_words_stay(spark):
+    rng = random.Random(8)
+    menu = words(rng, 14)
+    data = [(n, f"{menu}\n{words(rng, n)}", "h") for n in [7, 19, 20] + [30] * 30]
+    docs = spark.createDataFrame(data, "own int, text string, source string")
+    assert {(r.row.own, r.n_left, r.kept) for r in quality.judge_quality(docs).collect()} == {
+        (7, 7, False), (19, 19, False), (20, 20, True), (30, 30, True)
+    }
+
+
 def test_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert quality.judge_quality(docs).count() == 0
