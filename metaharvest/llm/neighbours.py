@@ -20,6 +20,7 @@ millions of copies costs one node; its smallest ids are put back at the end.
 from __future__ import annotations
 
 import math
+from itertools import count as count_up
 
 import numpy as np
 import pandas as pd
@@ -137,13 +138,13 @@ def _local_join(members: DataFrame, units: DataFrame, worst: DataFrame | None, b
     )
 
 
-def neighbour_graph(units: DataFrame, links: int = 24, sample: int = 16, rounds: int = 6) -> DataFrame:
+def neighbour_graph(units: DataFrame, links: int = 24, sample: int = 16) -> DataFrame:
     """(``node``, ``link``, ``score``, ``rank``): about the ``links`` nearest of each node.
 
     ``units`` has ``node`` and ``unit`` (packed float32 unit vector). Each
     round compares up to ``sample`` best links of a node and about as many of
-    the nodes that link to it. Rounds end early once under 1 % of the links
-    change.
+    the nodes that link to it. Rounds go on until at most 1 % of the
+    links change; larger tables need more of them.
     """
     spark = units.sparkSession
     count = units.count()
@@ -154,7 +155,7 @@ def neighbour_graph(units: DataFrame, links: int = 24, sample: int = 16, rounds:
         "node", F.explode(F.array(F.lit(0), F.lit(1))).alias("salt")
     ).select((F.pmod(F.xxhash64("node", "salt"), F.lit(buckets)) * 2 + F.col("salt")).alias("pivot"), "node")
     graph = store(_best_links(_local_join(seeds, units, None, blocks, links), links), "neighbour-graph")
-    for turn in range(rounds):
+    for turn in count_up():
         degree = graph.groupBy("link").agg(F.count("*").alias("links_in"))
         chance = F.pmod(F.xxhash64("node", "link", F.lit(turn)), F.lit(1 << 20)) / float(1 << 20)
         back = (
@@ -176,9 +177,8 @@ def neighbour_graph(units: DataFrame, links: int = 24, sample: int = 16, rounds:
             .filter(F.col("rank") <= links)
         )
         graph = store(merged, "neighbour-graph")
-        if graph.filter("new = 1").count() < 0.01 * graph.count():
-            break
-    return graph.select("node", "link", "score", "rank")
+        if graph.filter("new = 1").count() <= 0.01 * graph.count():
+            return graph.select("node", "link", "score", "rank")
 
 
 def _advance(beam: int):
@@ -253,7 +253,6 @@ def nearest_neighbours(
     vector_col: str = "embedding",
     links: int = 24,
     beam: int = 256,
-    rounds: int = 6,
 ) -> DataFrame:
     """The ``k`` nearest rows by cosine of each row that ``queries`` selects.
 
@@ -263,8 +262,8 @@ def nearest_neighbours(
     row is never its own neighbour. Rows without a usable vector take no part
     (see :func:`usable_vectors`); an empty table gives no rows, a table with
     fewer than ``k`` other rows gives them all. All vectors must have one
-    length. The result is approximate: ``links``, ``rounds`` and ``beam``
-    trade time for recall.
+    length. The result is approximate: ``links`` and ``beam`` trade time
+    for recall.
     """
     rows = store(usable_vectors(vectors, id_col, vector_col), "usable-vectors")
     # one node per distinct vector, named by its smallest id
@@ -272,7 +271,7 @@ def nearest_neighbours(
     members = rows.join(nodes, "vector").select("node", "id")
     pack = F.pandas_udf(_unit_bytes, "binary")
     units = store(nodes.select("node", pack("vector").alias("unit")), "vector-units")
-    graph = neighbour_graph(units, links, rounds=rounds)
+    graph = neighbour_graph(units, links)
     asked = members.filter(queries).select(F.col("id").alias("query_id"), F.col("node").alias("query"))
     reached = search_graph(graph, units, asked.select("query").distinct(), beam)
     # exact cosine of the best candidates; near ties in float32 are settled here

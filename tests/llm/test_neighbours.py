@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from metaharvest.llm.neighbours import nearest_neighbours
+from metaharvest.llm.neighbours import nearest_neighbours, neighbour_graph
 
 SCHEMA = "vec_id long, embedding array<float>, query_id string"
 
@@ -56,3 +56,13 @@ def test_few_and_no_rows(spark):
     assert nearest_neighbours(spark.createDataFrame([], SCHEMA), F.col("id") == 0).count() == 0
     alone = spark.createDataFrame(few[:1], SCHEMA)
     assert nearest_neighbours(alone, F.col("id") == 0).count() == 0
+
+
+def test_graph_grows_until_it_settles(spark):
+    """On a ring with few links each, good links spread slowly."""
+    n = 1000
+    turns = np.arange(n) * 2 * np.pi / n
+    ring = np.stack([np.cos(turns), np.sin(turns)], axis=1).astype(np.float32)
+    units = spark.createDataFrame([(i, bytearray(x.tobytes())) for i, x in enumerate(ring)], "node long, unit binary")
+    graph = neighbour_graph(units, links=6, sample=3).filter("rank <= 2").collect()
+    assert np.mean([min((r.node - r.link) % n, (r.link - r.node) % n) <= 2 for r in graph]) > 0.9
