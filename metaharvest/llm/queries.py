@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metaharvest.llm import licenses, mixing, neighbours, pieces, quality, sharding, simhash, toxicity, url_filter
+from metaharvest.llm import filter_audit, licenses, mixing, neighbours, pieces, quality, sharding, simhash, toxicity, url_filter
 from metaharvest.sources.tables import load_table
 
 URL_RULES = [
@@ -106,3 +106,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors of every fiftieth vector."""
     vectors = load_table(spark, folder, "embeddings")
     return neighbours.nearest_neighbours(vectors, F.col("id") % 50 == 0)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five document filters remove in every order, per language."""
+    return filter_audit.audit_filters(load_table(spark, folder, "documents"), load_table(spark, folder, "labels"))
