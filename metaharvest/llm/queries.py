@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metaharvest.llm import filter_audit, licenses, mixing, neighbours, pieces, quality, sharding, simhash, toxicity, url_filter
+from metaharvest.llm import alignment, filter_audit, licenses, mixing, neighbours, pieces, quality, sharding, simhash, toxicity, url_filter
 from metaharvest.sources.tables import load_table
 
 URL_RULES = [
@@ -111,3 +111,19 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """What five document filters remove in every order, per language."""
     return filter_audit.audit_filters(load_table(spark, folder, "documents"), load_table(spark, folder, "labels"))
+
+
+def _vocabulary_file(name: str) -> str:
+    """Path of a vocabulary file in the folder that TOKENIZER_DIR names."""
+    folder = os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise RuntimeError("set TOKENIZER_DIR to the folder that holds the vocabulary files")
+    return os.path.join(folder, name)
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How byte-level tokens and SentencePiece tokens lie over each other in each document."""
+    with open(_vocabulary_file("byte_bpe_50k.json")) as a, open(_vocabulary_file("piece_bpe_32k.model"), "rb") as b:
+        definition, model = a.read(), b.read()
+    docs = load_table(spark, folder, "documents").select("doc_id", "text")
+    return alignment.align(docs, definition, model, ids_of_b=32_000).withColumnRenamed("id", "doc_id")
