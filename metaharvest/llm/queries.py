@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metaharvest.llm import alignment, filter_audit, licenses, mixing, neighbours, pieces, quality, sharding, simhash, toxicity, url_filter
+from metaharvest.llm import alignment, filter_audit, licenses, mixing, neighbours, packing, pieces, quality, sharding, simhash, toxicity, url_filter
 from metaharvest.sources.tables import load_table
 
 URL_RULES = [
@@ -127,3 +127,13 @@ def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
         definition, model = a.read(), b.read()
     docs = load_table(spark, folder, "documents").select("doc_id", "text")
     return alignment.align(docs, definition, model, ids_of_b=32_000).withColumnRenamed("id", "doc_id")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The pieces of all documents in training sequences of 2,048 tokens, each document ended by id 1."""
+    with open(_vocabulary_file("word_bpe_49k.json")) as file:
+        definition = file.read()
+    docs = load_table(spark, folder, "documents").select("doc_id", "text")
+    return packing.pack_documents(docs, definition, end_id=1, length=2048).select(
+        F.col("id").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
