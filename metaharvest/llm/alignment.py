@@ -35,22 +35,11 @@ STRETCH = 1_024
 BROADCAST_PAIRS = 300_000
 
 
-def byte_alphabet() -> dict[str, int]:
-    """The printable characters that stand for bytes in byte-level vocabularies.
-
-    Printable Latin-1 characters stand for themselves, the others in order for
-    the characters from U+0100 on.
-    """
-    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    hidden = [b for b in range(256) if b not in shown]
-    return {chr(b): b for b in shown} | {chr(0x100 + k): b for k, b in enumerate(hidden)}
-
-
 def byte_level_tokens(definition: str) -> list[bytes]:
     """Bytes of every id of a byte-level tokenizer file."""
     from tokenizers import Tokenizer
 
-    alphabet = byte_alphabet()
+    alphabet = word_ids.byte_alphabet()
     vocabulary = Tokenizer.from_str(definition).get_vocab(with_added_tokens=False)
     out = [b""] * (max(vocabulary.values()) + 1)
     for token, number in vocabulary.items():

@@ -7,6 +7,7 @@ white space, and only words not seen before go through the tokenizer library.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -23,6 +24,17 @@ _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\
 _WORD = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
 
+def byte_alphabet() -> dict[str, int]:
+    """The printable characters that stand for bytes in byte-level vocabularies.
+
+    Printable Latin-1 characters stand for themselves, the others in order for
+    the characters from U+0100 on.
+    """
+    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [b for b in range(256) if b not in shown]
+    return {chr(b): b for b in shown} | {chr(0x100 + k): b for k, b in enumerate(hidden)}
+
+
 class WordEncoder:
     """Encodes texts with the tokenizer of a JSON file; special tokens are plain text."""
 
@@ -39,18 +51,66 @@ class WordEncoder:
         cut = [_WORD.findall(t) for t in texts]
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        new = list(set(chain.from_iterable(cut)).difference(self.known))
-        for k in range(0, len(new), 10_000):
-            some = new[k : k + 10_000]
+        self.learn(list(set(chain.from_iterable(cut)).difference(self.known)))
+        return [b"".join(map(self.known.__getitem__, words)) for words in cut]
+
+    def learn(self, words: list[str]) -> None:
+        """Remember the ids of new words."""
+        for k in range(0, len(words), 10_000):
+            some = words[k : k + 10_000]
             for word, found in zip(some, self.tokenizer.encode_batch(some, add_special_tokens=False)):
                 self.known[word] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, words)) for words in cut]
+
+
+class PlainWordEncoder(WordEncoder):
+    """For tokenizers that lower-case, drop white space and mark the ends of words.
+
+    Letters of Latin-1 between blanks and punctuation need no normalising but
+    lower case. They are merged by a faster library, in which one byte that no
+    letter has stands for the end of a word.
+    """
+
+    END = "\0"
+    PLAIN = re.compile(r"[ \t-\r]*([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+
+    def __init__(self, definition: str):
+        import tiktoken
+
+        super().__init__(definition)
+        vocabulary = json.loads(definition)["model"]["vocab"]
+        mark, alphabet = "</w>", byte_alphabet()
+        ranks, ends = {}, []
+        for token, number in vocabulary.items():
+            last = token.endswith(mark) and token != mark
+            letters = token.removesuffix(mark) if last else token
+            if letters and all(c in alphabet for c in letters):
+                ranks[bytes(alphabet[c] for c in letters) + self.END.encode() * last] = number
+                if last:
+                    ends.append(number)
+        self.ends = np.array(sorted(ends))
+        self.merger = tiktoken.Encoding("words", pat_str=f"[^{self.END}]+{self.END}", mergeable_ranks=ranks, special_tokens={})
+        self.parts: dict[str, bytes] = {"": b""}
+
+    def learn(self, words: list[str]) -> None:
+        plain = [(word, *found.groups()) for word, found in zip(words, map(self.PLAIN.fullmatch, words)) if found]
+        if len(self.parts) > KNOWN_WORDS:
+            self.parts = {"": b""}
+        letters = list({w.lower() for _, w, _ in plain}.difference(self.parts))
+        if letters:
+            ids = np.array(self.merger.encode_ordinary(self.END.join(letters) + self.END), "<u4")
+            stops = (np.flatnonzero(np.isin(ids, self.ends)) + 1).tolist()
+            self.parts.update((w, ids[a:b].tobytes()) for w, a, b in zip(letters, [0, *stops], stops))
+        super().learn(list({p for *_, p in plain}.difference(self.known, self.parts)))
+        known, parts = self.known, self.parts
+        known.update((word, parts[w.lower()] + (known[p] if p else b"")) for word, w, p in plain)
+        super().learn([w for w in words if w not in known])
 
 
 @lru_cache(maxsize=4)
 def encoder(definition: str) -> WordEncoder:
     """One encoder per process and tokenizer, so that its words last from batch to batch."""
-    return WordEncoder(definition)
+    model = json.loads(definition)["model"]
+    return (PlainWordEncoder if model.get("end_of_word_suffix") == "</w>" else WordEncoder)(definition)
 
 
 def text_blocks(batches: Iterator[pa.RecordBatch], column: str, chars: int) -> Iterator[pa.RecordBatch]:

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from metaharvest.llm import packing
+from metaharvest.llm import packing, word_ids
 
 COLUMNS = "doc_id long, text string, ids string, tokens int"
 
@@ -78,3 +78,14 @@ def test_few_and_no_rows(spark, definition):
     assert packing.pack_documents(docs.limit(0), definition, 1).count() == 0
     again = packing.pack_documents(docs.union(docs), definition, 1).collect()
     assert sorted((r.id, r.sequence_id, r.offset) for r in again) == [(0, 0, 0), (0, 0, 1)]
+
+
+def test_plain_words_have_the_library_ids(definition):
+    rng = random.Random(6)
+    words = ["".join(rng.choices("etaoinshrdlucmfwypvbgkjqxzEÉéßÿØ", k=rng.randrange(1, 14))) for _ in range(20_000)]
+    words += [w + end for w in words[:500] for end in (".", ",", "'s", "...!", "'", "\x00", "²", "_(")]
+    plain = word_ids.PlainWordEncoder(definition)
+    plain.learn(["\n" + w for w in set(words)])
+    library = word_ids.WordEncoder(definition)
+    library.learn(["\n" + w for w in set(words)])
+    assert plain.known.items() >= library.known.items()
