@@ -12,6 +12,7 @@ appended twice and none is lost.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -20,8 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from metaharvest.operators import flatten, harvest, promote, search
-from metaharvest.plans.merge import merge_latest, read_merged
-from metaharvest.schemas import CATALOG, CATALOG_COLUMNS, DOCUMENT_FIELDS, STAGING, STAGING_COLUMNS
+from metaharvest.plans.change_log import latest_rows, read_changes, write_changes
+from metaharvest.plans.search_index import send_bulk
+from metaharvest.schemas import CATALOG, CATALOG_COLUMNS, DOCUMENT, DOCUMENT_FIELDS, STAGING, STAGING_COLUMNS
+from metaharvest.sources import live
 from metaharvest.sources.calls import land_parsed_calls
 from metaharvest.sources.lines import lines_under
 from metaharvest.workspace import store
@@ -233,26 +236,14 @@ def live_harvest_catalog_load(
 ) -> tuple[DataFrame, DataFrame]:
     """Harvest the listed portals over HTTP, land the responses, then load them.
 
-    The responses are landed under the load's work folder with the columns
-    of the recorded-calls table, so the load that follows is exactly the
-    replayed one, and a restart of the load never calls a portal again.
+    The responses are landed under the load's work folder with the columns of
+    the recorded-calls table, so the load that follows is exactly the replayed
+    one. A restart asks only for responses that have not landed.
     """
-    from metaharvest.sources import fetch
-
-    transport = transport or fetch.http_transport
-    landing = f"{tables.work}/responses/run={run_id}"
-    portals = harvest_portals(source_lines, list_prefix)
-    responses = fetch.land_api_responses(
-        portals,
-        lambda req: fetch.fetch_responses(req, transport),
-        landing,
-        page_limit,
-        run_id=run_id,
-        limit=limit,
-    )
-    return harvest_catalog_load(
-        spark, source_lines, responses, tables, limit, list_prefix=list_prefix
-    )
+    api = live.PortalApi(transport) if transport else live.PortalApi()
+    portals = harvest_portals(source_lines, list_prefix).withColumn("run_id", F.lit(run_id).cast("long"))
+    responses = live.harvest_portals(portals, api, f"{tables.work}/responses", page_limit, limit)
+    return harvest_catalog_load(spark, source_lines, responses, tables, limit, list_prefix=list_prefix)
 
 
 def resume_harvest_catalog_load(
@@ -330,19 +321,23 @@ INDEX_KEYS = ["doc_id", "run_id", "call_id", "fetched_at"]
 
 
 def upsert_index(spark: SparkSession, incoming: DataFrame, index_dir: str) -> DataFrame:
-    """Merge ``incoming`` documents into the index stored at ``index_dir``.
+    """Add ``incoming`` documents to the index stored at ``index_dir``; the index afterwards.
 
-    The latest document per id (by ``fetched_at``, then ``call_id``) wins.
-    Only the hash buckets holding incoming ids are rewritten, and a repeated
-    merge changes nothing.
+    The documents of a run are one batch of the index's change log: repeating a
+    run replaces its own documents, and nothing else is read or rewritten.
     """
-    merge_latest(spark, incoming, index_dir, ["doc_id"], ["fetched_at", "call_id"])
+    write_changes(incoming, index_dir, F.col("run_id"))
     return read_index(spark, index_dir)
 
 
 def read_index(spark: SparkSession, index_dir: str) -> DataFrame:
-    """The current index."""
-    return read_merged(spark, index_dir)
+    """The current index: the latest document per id (by ``fetched_at``, then ``call_id``).
+
+    Documents without an id replace none, and each keeps its row.
+    """
+    documents = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in DOCUMENT.fields)
+    log = read_changes(spark, index_dir, f"doc_id string, run_id long, call_id long, fetched_at timestamp, {documents}")
+    return latest_rows(log, ["doc_id"], ["fetched_at", "call_id"], apart="call_id")
 
 
 def documents_of(kept: DataFrame) -> DataFrame:
@@ -393,3 +388,46 @@ def harvest_to_catalog_and_index(
         F.coalesce(F.col("dataset.id").contains("-"), F.lit(False)).alias("to_catalog"),
     )
     return out, failures
+
+
+def live_harvest_search_index(
+    portals: DataFrame, api: live.PortalApi, send: Callable[[str], str], work: str, **paging
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Harvest portals live into a search index; (index, portal failures, rejected documents).
+
+    ``portals`` has ``run_id`` and ``portal_url``; ``send`` posts a bulk request
+    (see :func:`~metaharvest.plans.search_index.send_bulk`). Responses and the
+    index's own record of its documents are kept in folder ``work``. A repeated
+    job calls no portal again and leaves the index as it is.
+    """
+    spark = portals.sparkSession
+    responses = live.harvest_portals(portals, api, f"{work}/responses", **paging)
+    kept, failures = kept_records(None, responses, None)
+    documents = store(documents_of(kept), "live-documents")
+    newest = latest_rows(documents.withColumn("of", F.col("call_id")), ["doc_id"], ["fetched_at", "of"], apart="call_id")
+    rejected = send_bulk(newest, send)
+    refused = F.broadcast(rejected.select("doc_id").distinct()) if rejected.limit(1).count() else None
+    accepted = documents if refused is None else documents.join(refused, "doc_id", "left_anti")
+    index = upsert_index(spark, accepted, f"{work}/index")
+    return index.select("doc_id", "run_id", "call_id", *DOCUMENT_FIELDS), failures, rejected
+
+
+def live_single_portal_load(
+    portals: DataFrame, api: live.PortalApi, staging: tuple[str, str], catalog: tuple[str, str], work: str, **paging
+) -> tuple[DataFrame, DataFrame]:
+    """Harvest one portal live and append it to tables in use; (appended catalog rows, portal failures).
+
+    ``portals`` has the portal's ``portal_url`` and the ``run_id`` of each
+    harvest. Records are cleaned lightly and need no hyphen in their id.
+    ``staging`` and ``catalog`` are as in :func:`harvest_into_tables`.
+    """
+    from metaharvest.plans.tables import append_catalog, append_staging
+
+    spark = portals.sparkSession
+    responses = live.harvest_portals(portals, api, f"{work}/responses", **paging)
+    kept, failures = kept_records(None, responses, None)
+    batch = store(flatten.flatten_single_portal(kept, keep=BATCH_KEYS), "portal-batch")
+    promoted = promote.promote_staging(batch, BATCH_KEYS)
+    append_staging(spark, batch, *staging)
+    append_catalog(spark, promoted, *catalog)
+    return promoted, failures

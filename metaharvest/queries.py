@@ -550,7 +550,7 @@ def stream_hourly_call_counts(spark: SparkSession, folder: str) -> DataFrame:
     work = scratch_dir(spark, "stream-hourly")
     jobs.run_to_end(jobs.stream_hourly_call_counts(
         _stream_of(spark, folder, "api_calls"), f"{work}/out", f"{work}/checkpoint"))
-    return jobs.read_keyed(spark, f"{work}/out")
+    return jobs.read_keyed(spark, f"{work}/out", ["portal_url", "action", "window_start"])
 
 
 def stream_country_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -560,7 +560,7 @@ def stream_country_counts(spark: SparkSession, folder: str) -> DataFrame:
     work = scratch_dir(spark, "stream-country")
     jobs.run_to_end(jobs.stream_country_counts(
         _stream_of(spark, folder, "dataset_catalog"), f"{work}/out", f"{work}/checkpoint"))
-    return jobs.read_keyed(spark, f"{work}/out")
+    return jobs.read_keyed(spark, f"{work}/out", ["country"])
 
 
 def stream_index_upserts(spark: SparkSession, folder: str) -> DataFrame:
@@ -570,7 +570,7 @@ def stream_index_upserts(spark: SparkSession, folder: str) -> DataFrame:
     work = scratch_dir(spark, "stream-index")
     jobs.run_to_end(jobs.stream_index_upserts(
         _stream_of(spark, folder, "index_writes"), f"{work}/out", f"{work}/checkpoint"))
-    return jobs.read_keyed(spark, f"{work}/out").select("doc_id", "batch_id", "write_id", "source")
+    return jobs.read_keyed(spark, f"{work}/out", ["doc_id"]).select("doc_id", "batch_id", "write_id", "source")
 
 
 def stream_portal_failures(spark: SparkSession, folder: str) -> DataFrame:

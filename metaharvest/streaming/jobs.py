@@ -6,8 +6,8 @@ are replaced by key or by partition (dynamic partition overwrite), so a
 micro-batch replayed after a failure replaces its own output instead of
 adding to it.
 
-Running aggregates (counts, latest index writes) emit only the keys a
-micro-batch changed, which replace their rows in hash-bucketed sinks.
+Running aggregates (counts, latest index writes) add only the keys that a
+micro-batch changed to a change log, whose latest row per key counts.
 
 Jobs whose result depends on a whole portal-run (failure reports, staging
 rows) parse each micro-batch once, land it partitioned by
@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from metaharvest.functions import country_of_url
 from metaharvest.operators import flatten, harvest
-from metaharvest.plans.merge import read_merged, replace_keys
+from metaharvest.plans.change_log import latest_rows, read_changes, write_changes
 from metaharvest.sources.calls import dedupe_calls, parse_calls
 
 
@@ -87,20 +87,16 @@ def stream_dedupe_calls(stream: DataFrame, sink: str, checkpoint: str) -> Stream
     )
 
 
-def read_keyed(spark: SparkSession, sink: str) -> DataFrame:
-    """Rows maintained by a keyed streaming sink."""
-    return read_merged(spark, sink)
+def read_keyed(spark: SparkSession, sink: str, key: list[str]) -> DataFrame:
+    """The latest row of each ``key`` that a keyed streaming sink has written."""
+    return latest_rows(read_changes(spark, sink), key)
 
 
-def _keyed_sink(counts: DataFrame, sink: str, checkpoint: str, key: list[str]) -> StreamingQuery:
-    spark = counts.sparkSession
-
-    def merge(batch: DataFrame, epoch: int) -> None:
-        replace_keys(spark, batch, sink, key)
-
+def _keyed_sink(counts: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
+    """Log the rows that each micro-batch changed under its number."""
     return (
         counts.writeStream.outputMode("update")
-        .foreachBatch(merge)
+        .foreachBatch(lambda batch, epoch: write_changes(batch, sink, epoch))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -112,21 +108,21 @@ def stream_hourly_call_counts(stream: DataFrame, sink: str, checkpoint: str) ->
 
     Replays are removed first. Late rows count in their own hour, so there is
     no watermark; each micro-batch emits only the changed counts, which
-    replace their keys in the sink.
+    the sink logs.
     """
     calls = parse_calls(stream.dropDuplicates(["call_id"]))
     # window() aligns hours to the epoch, i.e. UTC, whatever the session time zone
     counts = calls.groupBy(
         "portal_url", "action", F.window("fetched_at", "1 hour").start.alias("window_start")
     ).agg(F.count("*").alias("calls"), F.count_if(~F.col("good")).alias("failed"))
-    return _keyed_sink(counts, sink, checkpoint, ["portal_url", "action", "window_start"])
+    return _keyed_sink(counts, sink, checkpoint)
 
 
 def stream_country_counts(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
     """Running resource-entry counts per country over catalog rows."""
     urls = stream.select(F.explode(F.map_values("resources")).alias("url"))
     counts = urls.select(country_of_url("url").alias("country")).groupBy("country").count()
-    return _keyed_sink(counts, sink, checkpoint, ["country"])
+    return _keyed_sink(counts, sink, checkpoint)
 
 
 INDEX_ORDER = ["batch_id", "line_no", "pos", "write_id"]
@@ -136,12 +132,12 @@ def stream_index_upserts(stream: DataFrame, sink: str, checkpoint: str) -> Strea
     """Latest write per ``doc_id`` (by batch, line, position, then write id).
 
     The state keeps the running latest write of every id; each micro-batch
-    emits the ids it changed, which replace their rows in the index.
+    emits the ids it changed, which the index logs.
     """
     latest = stream.groupBy("doc_id").agg(
         F.max_by(F.struct("batch_id", "write_id", "source"), F.struct(*INDEX_ORDER)).alias("w")
     ).select("doc_id", "w.*")
-    return _keyed_sink(latest, sink, checkpoint, ["doc_id"])
+    return _keyed_sink(latest, sink, checkpoint)
 
 
 def recompute_touched(
