@@ -647,3 +647,32 @@ def rank_index_documents(spark: SparkSession, folder: str) -> DataFrame:
     from metaharvest.operators.ranking import rank_documents
 
     return rank_documents(upsert_documents(spark, folder), SEARCHES)
+
+
+def sync_search_index(spark: SparkSession, folder: str) -> DataFrame:
+    """What the search index needed to match the portals' current records, withdrawn ones removed."""
+    from metaharvest.plans import document_index
+
+    index = scratch_dir(spark, "document-index")
+    document_index.log_writes(load_table(spark, folder, "index_writes"), index)
+    return document_index.sync_search_index(spark, index, load_table(spark, folder, "api_calls"))
+
+
+def update_term_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored term index after every batch of index writes has been brought in."""
+    from metaharvest.plans import term_index
+
+    index, writes = scratch_dir(spark, "term-index"), load_table(spark, folder, "index_writes")
+    for row in writes.select("batch_id").distinct().orderBy("batch_id").collect():
+        term_index.add_batch(writes.filter(F.col("batch_id") == row.batch_id), index, row.batch_id)
+    return term_index.read_term_index(spark, index)
+
+
+def portal_record_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every portal record, built run by run."""
+    from metaharvest.plans import record_history
+
+    history, calls = scratch_dir(spark, "record-history"), load_table(spark, folder, "api_calls")
+    for row in calls.select("run_id").distinct().orderBy("run_id").collect():
+        record_history.add_run(spark, history, calls, row.run_id)
+    return record_history.read_history(spark, history)
