@@ -29,6 +29,8 @@ NEVER = np.iinfo(np.int64).max
 # Characters that are cut into words at once, and different words remembered by a task.
 BLOCK_CHARS = 1_000_000
 KNOWN_WORDS = 400_000
+# Letters of a long word that are encoded together, and how many more are looked at behind them.
+PART, OVERLAP = 512, 128
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -80,6 +82,7 @@ class PieceVocabulary:
         inner = "".join(map(re.escape, letters)) or BLANK
         self.cut = re.compile(f"{BLANK}[{inner}]*|[{inner}]+|.", re.DOTALL)
         self.size = len(pieces)
+        self.letters = np.array([len(p) for p in pieces])
         self._prepare(words, {p: -scores[k] for p, k in words.items()})
 
     def _prepare(self, words: dict[str, int], rank: dict[str, float]) -> None:
@@ -189,6 +192,52 @@ class PieceVocabulary:
         starts = (out < 0).sum(axis=1).tolist()
         return [row[k:] for row, k in zip(out.tolist(), starts)]
 
+    def _joint(self, left: list[int], right: list[int], shift: int) -> tuple[int, int] | None:
+        """Pieces of ``left`` before, and of ``right`` up to, a border that both have and that merging leaves.
+
+        ``right`` starts ``shift`` letters behind ``left``.
+        """
+        ends, starts = np.cumsum(self.letters[left]), np.cumsum(self.letters[right]) - self.letters[right] + shift
+        _, i, j = np.intersect1d(ends, starts, assume_unique=True, return_indices=True)
+        if not len(i):
+            return None
+        good = np.flatnonzero(self._apart(np.array(left)[i], np.array(right)[j]))
+        return (int(i[good[-1]]) + 1, int(j[good[-1]])) if len(good) else None
+
+    def encode_long_word(self, word: str) -> list[int]:
+        """Ids of one word of many letters, from overlapping parts that are encoded together.
+
+        Borders that merging leaves apart everywhere exist in one way only, so
+        parts that meet at such a border give the ids of the whole word.
+        """
+        ids: list[int] = []
+        at, many = 0, 1
+        while len(word) - at > 2 * (PART + OVERLAP):
+            many = min(many, (len(word) - at - OVERLAP) // PART)
+            rows = self.encode_words([word[at + k * PART : at + (k + 1) * PART + OVERLAP] for k in range(many)])
+            if ids and not self._apart(np.array(ids[-1:]), np.array(rows[0][:1]))[0]:
+                return self.encode_words([word])[0]
+            own, done = rows[0], 1
+            skipped = 0
+            for row in rows[1:]:
+                joint = self._joint(own, row, PART - skipped)
+                if not joint:
+                    break
+                ids += own[: joint[0]]
+                own, done = row[joint[1] :], done + 1
+                skipped = int(self.letters[row[: joint[1]]].sum())
+            # the last part counts up to where enough of what follows was seen
+            ends = np.cumsum(self.letters[own]) + skipped
+            stop = int(np.searchsorted(ends, PART, "right"))
+            ids += own[:stop]
+            at += (done - 1) * PART + int(ends[stop - 1])
+            many = many * 2 if done == many else 1
+        if ids:
+            last = self.encode_words([word[at:]])[0]
+            if self._apart(np.array(ids[-1:]), np.array(last[:1]))[0]:
+                return ids + last
+        return self.encode_words([word])[0]
+
     def _blank_run(self, length: int) -> list[int]:
         """Ids of blanks that no word takes, merged from the left."""
         row: list[int] = []
@@ -211,6 +260,9 @@ class PieceVocabulary:
             else:
                 known[word] = [self.single[word]] if word in self.single else [self.bytes[b] for b in word.encode()]
         for length, words in by_length.items():
+            if length > 4 * PART:
+                known.update((word, self.encode_long_word(word)) for word in words)
+                continue
             step = max(1, 1_000_000 // length)
             for k in range(0, len(words), step):
                 known.update(zip(words[k : k + step], self.encode_words(words[k : k + step])))
@@ -273,6 +325,24 @@ def encode_pieces(text: Column, vocabulary: PieceVocabulary) -> Column:
     return F.pandas_udf(run, "array<int>")(text)
 
 
+def encode_exactly(text: Column, vocabulary: PieceVocabulary) -> Column:
+    """``ids`` of a text and whether decoding them gives it back (``exact``), worked out in one go."""
+    shared = _shared(vocabulary)
+
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        known: dict[str, list[int]] = {}
+        for texts in batches:
+            for block in _blocks(texts):
+                ids = shared.value.encode(block, known)
+                exact = [i is None or shared.value.decode(i) == t for i, t in zip(ids, block)]
+                arrays = pd.Series([None if i is None else np.array(i, np.int32) for i in ids], dtype=object)
+                yield pd.DataFrame({"ids": arrays, "exact": exact})
+
+    run.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
+    # Spark may otherwise repeat the function for each field
+    return F.pandas_udf(run, "ids array<int>, exact boolean").asNondeterministic()(text)
+
+
 def decode_pieces(ids: Column, vocabulary: PieceVocabulary) -> Column:
     """The text of an array of ids. A literal U+2581 comes back as a space; all else is exact."""
     shared = _shared(vocabulary)

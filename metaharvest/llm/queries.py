@@ -57,16 +57,14 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def piece_vocabulary() -> pieces.PieceVocabulary:
     """The SentencePiece vocabulary in the folder that TOKENIZER_DIR names."""
-    return pieces.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return pieces.load_vocabulary(_vocabulary_file("piece_bpe_32k.model"))
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """SentencePiece ids of each document, and whether decoding them gives the text back."""
     docs = load_table(spark, folder, "documents").select("doc_id", "text")
-    vocabulary = piece_vocabulary()
-    done = pieces.tokenize(docs, vocabulary)
-    same = pieces.decode_pieces(F.col("ids"), vocabulary).eqNullSafe(F.col("row.text"))
-    return done.select("row.doc_id", "n_ids", "ids", same.alias("exact"))
+    done = docs.select("doc_id", pieces.encode_exactly(F.col("text"), piece_vocabulary()).alias("done"))
+    return done.select("doc_id", F.coalesce(F.array_size("done.ids"), F.lit(0)).alias("n_ids"), "done.ids", "done.exact")
 
 
 def training_fold(column: str = "doc_id") -> Column:

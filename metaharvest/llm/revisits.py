@@ -101,7 +101,7 @@ def resolve_revisits(captures: DataFrame, slice_seconds: int = 86_400) -> DataFr
     found = (
         paired.unionByName(lost).dropDuplicates(["capture_id"])
         .join(revisits.dropDuplicates(["capture_id"]), "capture_id")
-        .join(responses, "response_id", "left")
+        .join(responses.dropDuplicates(["response_id"]), "response_id", "left")
     )
     agree = F.col("stored").isNotNull() & validators_agree(F.col("own"), F.col("stored"))
     outcome = F.when(F.col("response_id").isNull(), "missing").when(agree, "resolved").otherwise("changed")

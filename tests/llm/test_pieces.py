@@ -44,3 +44,23 @@ def test_documents_come_back(spark, vocabulary):
         assert own == "own" and back == text and n == len(ids or [])
         assert ids == (None if text is None else library.encode(text))
     assert pieces.tokenize(docs.limit(0), vocabulary).count() == 0
+
+
+def test_long_words_in_parts(vocabulary):
+    rng = random.Random(3)
+    library = sentencepiece.SentencePieceProcessor(model_file=MODEL)
+    kinds = ["abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/", "acgt", "a", "=", "ab", "ether", "лоренипсум"]
+    for letters in kinds:
+        for length in (3000, 20_011):
+            word = "".join(rng.choices(letters, k=length))
+            assert vocabulary.encode([word], {}) == [library.encode(word)], letters
+    repeated = "lorem-ipsum/" * 3000
+    assert vocabulary.encode([repeated], {}) == [library.encode(repeated)]
+
+
+def test_encoding_reports_exact_round_trips(spark, vocabulary):
+    rows = [(1, None), (2, ""), (3, "a b"), (4, "a\u2581b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    done = docs.select("doc_id", pieces.encode_exactly(F.col("text"), vocabulary).alias("done")).select("doc_id", "done.*")
+    got = {r.doc_id: (r.ids, r.exact) for r in done.collect()}
+    assert got[1] == (None, True) and got[2] == ([], True) and got[3][1] and not got[4][1]

@@ -31,8 +31,10 @@ def test_against_plain_search(spark):
         at = None if rng.random() < 0.02 else start + dt.timedelta(hours=rng.randrange(200))
         url = rng.choice(["http://hot.x/#a", "http://HOT.x", f"http://hot.x/{rng.randrange(9)}", None])
         rows.append((i, url, at, kind, headers, f"body {i}" if kind == "response" else None, "own"))
-    rows += [rows[1]] if rows[1][3] == "revisit" else []
-    got = {r.capture_id: r for r in resolve_revisits(spark.createDataFrame(rows, SCHEMA)).collect()}
+    rows += rows[:40]
+    found = resolve_revisits(spark.createDataFrame(rows, SCHEMA)).collect()
+    got = {r.capture_id: r for r in found}
+    assert len(found) == len(got)
     name = lambda u: None if u is None else u.split("#")[0].lower().rstrip("/")
     lower = lambda h: {k.lower(): v for k, v in (h or {}).items()}
     revisits = {r[0]: r for r in rows if r[3] == "revisit"}
