@@ -1,8 +1,9 @@
 """Find licence notices by how well licence wordings compress them.
 
-Around each word that licences use, the surrounding text is compressed with and
-without each template as a raw Zstandard dictionary. The templates that save
-most of their own length are the likely ones. A likely template is confirmed
+Around each word that licences use, the surrounding words are compressed with and
+without each template as a raw Zstandard dictionary. Line breaks, comment marks
+and other signs between words don't count. Templates that save enough of their own
+length are likely, those that save most first. A likely template is confirmed
 only if its exact wording is there: the words that are missing or added are
 listed, and more than a small share of them rejects the match.
 """
@@ -10,6 +11,7 @@ listed, and more than a small share of them rejects the match.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 
@@ -35,11 +37,17 @@ TEMPLATES = (
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
     ("CC0-1.0", "This work is dedicated to the public domain under CC0 1.0."),
+    ("LGPL", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("all-rights-reserved", "All rights reserved."),
 )
-_TRIGGER = re.compile(r"licen[sc]e|rights\s+reserved|public\s+domain|permission\s+is|redistribut", re.IGNORECASE)
+_TRIGGER = re.compile(r"licen[sc]e|rights\W+reserved|public\W+domain|permission\W+(?:is|to\W+use)|redistribut", re.IGNORECASE)
 _WORD = re.compile(r"\w+(?:[.-]\w+)*")
-LIKELY = 5
+# Bytes saved for each letter of a template's words, from which it is likely.
+LIKELY = 0.2
 LEVEL = 19
 
 
@@ -51,40 +59,45 @@ class LicenceScanner:
         self.max_changed = max_changed
         self.templates = []
         for name, wording in templates:
-            own = zstandard.ZstdCompressionDict(wording.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             words = _WORD.findall(wording.lower())
-            self.templates.append((name, wording, words, zstandard.ZstdCompressor(level=LEVEL, dict_data=own)))
+            plain = " ".join(words).encode()
+            own = zstandard.ZstdCompressionDict(plain, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            self.templates.append((name, len(plain), words, zstandard.ZstdCompressor(level=LEVEL, dict_data=own)))
 
-    def _confirm(self, block: str, words: list[str]) -> tuple[int, int, list[str], list[str]] | None:
-        """Span of the wording in a block, with its missing and added words."""
-        there = list(_WORD.finditer(block.lower()))
-        same = [m for m in SequenceMatcher(None, words, [w[0] for w in there], autojunk=False).get_matching_blocks() if m.size]
+    def _confirm(self, block: list[str], words: list[str]) -> tuple[int, int, list[str], list[str]] | None:
+        """First and last word of the wording in a block, with its missing and added words."""
+        same = [m for m in SequenceMatcher(None, words, block, autojunk=False).get_matching_blocks() if m.size]
         if not same:
             return None
         first, last = same[0].b, same[-1].b + same[-1].size
         in_template = {k for m in same for k in range(m.a, m.a + m.size)}
         in_block = {k for m in same for k in range(m.b, m.b + m.size)}
         missing = [w for k, w in enumerate(words) if k not in in_template]
-        added = [there[k][0] for k in range(first, last) if k not in in_block]
+        added = [block[k] for k in range(first, last) if k not in in_block]
         if len(missing) + len(added) > self.max_changed * len(words):
             return None
-        return there[first].start(), there[last - 1].end(), missing, added
+        return first, last - 1, missing, added
 
     def scan(self, text: str | None) -> list[dict]:
         """The notices of a whole text in order; of overlapping ones the longest."""
-        found = []
-        for hit in _TRIGGER.finditer(text or ""):
+        found, hits = [], list(_TRIGGER.finditer(text or ""))
+        spans = [w.span() for w in _WORD.finditer(text)] if hits else []
+        there = [text[a:b].lower() for a, b in spans]
+        for hit in hits:
+            at = bisect_right(spans, (hit.start(), len(text))) - 1
             ranked = []
-            for name, wording, words, compressor in self.templates:
-                start = max(0, hit.start() - len(wording))
-                block = text[start : hit.end() + len(wording)]
-                raw = " ".join(block.lower().split()).encode()
+            for name, length, words, compressor in self.templates:
+                start = max(0, at - len(words))
+                block = there[start : at + len(words) + 1]
+                raw = " ".join(block).encode()
                 saved = len(self.plain.compress(raw)) - len(compressor.compress(raw))
-                ranked.append((saved / len(wording), saved, name, words, start, block))
+                if saved > LIKELY * length:
+                    ranked.append((saved / length, saved, name, words, start, block))
             ranked.sort(key=lambda r: r[:3], reverse=True)
-            for _, saved, name, words, start, block in ranked[:LIKELY]:
-                if at := self._confirm(block, words):
-                    found.append({"licence": name, "start": start + at[0], "end": start + at[1], "saved_bytes": saved, "missing": at[2], "added": at[3]})
+            for _, saved, name, words, start, block in ranked:
+                if match := self._confirm(block, words):
+                    first, last = spans[start + match[0]], spans[start + match[1]]
+                    found.append({"licence": name, "start": first[0], "end": last[1], "saved_bytes": saved, "missing": match[2], "added": match[3]})
         kept: list[dict] = []
         for one in sorted(found, key=lambda f: (f["start"] - f["end"], len(f["missing"]) + len(f["added"]), f["start"], f["licence"])):
             if all(one["end"] <= k["start"] or k["end"] <= one["start"] for k in kept):

@@ -1,6 +1,7 @@
 """Licence notices planted in made-up texts."""
 
 import random
+import re
 
 from metaharvest.llm.licenses import TEMPLATES, LicenceScanner, scan_licences
 
@@ -29,6 +30,29 @@ def test_wording_differences_decide():
     assert [f["licence"] for f in scanner.scan("All rights reserved.\nReleased under the MIT License.")] == ["all-rights-reserved", "MIT"]
 
 
+def test_notices_in_comments():
+    """Made-up comment blocks: every template is found whatever marks and blanks its lines begin with."""
+    scanner = LicenceScanner()
+    assert [f["licence"] for f in scanner.scan("# Licensed under the\n#           MIT License.")] == ["MIT"]
+    for name, wording in TEMPLATES:
+        words = wording.split(" ")
+        for mark in ("\n#        ", "\n   *  ", "\r\n// "):
+            lines = mark.join(" ".join(words[k : k + 4]) for k in range(0, len(words), 4))
+            assert [f["licence"] for f in scanner.scan(f"x = 1{mark}{lines}\n\ny = 2")] == [name], wording
+
+
+def test_against_comparing_every_place():
+    """A template is found exactly if its words stand somewhere in the text, one after another."""
+    rng, scanner = random.Random(4), LicenceScanner(max_changed=0)
+    short = [t for t in TEMPLATES if len(t[1].split()) < 15]
+    plain = lambda text: "".join(f" {w} " for w in re.findall(r"\w+(?:[.-]\w+)*", text.lower()))
+    for _ in range(150):
+        parts = [" ".join(rng.choice(short)[1].split()[rng.choice([0, 0, 1]) :]) for _ in range(3)]
+        text = f" {noise(rng, 6)} ".join(parts)
+        want = {name for name, wording in short if plain(wording) in plain(text)}
+        assert {f["licence"] for f in scanner.scan(text)} == want, text
+
+
 def test_rows(spark):
     rows = [(1, None, "a"), (2, "", "b"), (3, "All rights reserved.", "c"), (3, "All rights reserved.", "c"), (None, "x", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, notices string")
