@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 BLANK = "▁"
 NEVER = np.iinfo(np.int64).max
 # Characters that are cut into words at once, and different words remembered by a task.
-BLOCK_CHARS = 1_000_000
+BLOCK_CHARS = 4_000_000
 KNOWN_WORDS = 400_000
 # Letters of a long word that are encoded together, and how many more are looked at behind them.
 PART, OVERLAP = 512, 128
