@@ -1,4 +1,4 @@
-SELECT id, e.key AS format, e.value AS url
-FROM (SELECT id, unnest(map_entries(resources)) AS e FROM dataset_catalog)
-WHERE coalesce(regexp_extract(e.value, '(https?://)([^:^/]*)(:\d*)?(.*)?', 2), '') = ''
-  AND NOT coalesce(regexp_matches(e.value, 'https?://'), false)
+-- entries without a scheme that a host could follow
+WITH entries AS (SELECT id, unnest(map_entries(resources)) AS entry FROM dataset_catalog)
+SELECT id, entry.key AS format, entry.value AS url
+FROM entries WHERE entry.value IS NULL OR NOT regexp_matches(entry.value, 'https?://')
