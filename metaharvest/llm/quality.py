@@ -10,7 +10,9 @@ Copies of one document share all their lines but are no boilerplate, so a
 group of copies should count as about one document. Equal texts count once. A
 text of which nearly all word runs are also in ``n`` texts of the host counts
 as ``1 / n``; one with more words of its own counts in full, however long the
-passages that it shares with others.
+passages that it shares with others. A line that makes up most of a text is
+judged by what the text holds beside it: copies agree there, pages that consist
+of a notice and a few words of their own do not, and each of those counts.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ WINDOW = 8
 # A text is compared by this many of its word runs, and is a near copy if at most this share is its own.
 SKETCH = 64
 OWN_SHARE = 1 / 8
+# What a text holds beside its main line is compared by this many pairs of words; copies share at least a quarter.
+BESIDE = 16
 # Line hashes of 8 bytes that every task may hold; beyond it documents are joined with theirs.
 HELD_LINES = 1_000_000
 _SPACE = " \t\n\r\x0b\x0c"
@@ -114,34 +118,56 @@ def host_seed(host: str | None) -> int:
     return xxhash.xxh64_intdigest(b"" if host is None else b"=" + host.encode())
 
 
-def _sketch(text: str) -> np.ndarray:
-    """The ``SKETCH`` smallest hashes of the text's runs of 4 words (of all words if it has fewer)."""
+def _sketch(text: str, length: int, size: int, seed: int) -> np.ndarray:
+    """The ``size`` smallest hashes of the text's runs of ``length`` words (of all words if it has fewer)."""
     codes = _word_codes(text.lower().encode().split())
-    return np.unique(_runs(codes, min(4, len(codes))))[:SKETCH] if len(codes) else np.zeros(0, np.uint64)
+    runs = np.unique(_runs(codes, min(length, len(codes))))[:size] if len(codes) else np.zeros(0, np.uint64)
+    return (runs ^ np.uint64(seed)).view(np.int64)
+
+
+def _main_line(text: str, seed: int) -> tuple[int | None, np.ndarray]:
+    """Key of the line that makes up over half of a text, and a sketch of the other lines; None and nothing without one."""
+    lines = text.split("\n")
+    longest = max(lines, key=len)
+    main = line_key(longest, seed) if 2 * len(longest) > len(text) else 0
+    if not main:
+        return None, np.zeros(0, np.int64)
+    return main, _sketch("\n".join(x for x in lines if x != longest), 2, BESIDE, main + (1 << 63))
 
 
 def host_texts(docs: DataFrame) -> DataFrame:
-    """Each different text of (``host``, ``text``): its hash ``document``, line keys ``lines`` and sketch ``runs``.
+    """Each different text of (``host``, ``text``).
 
-    All keys differ between hosts.
+    Columns: its hash ``document``, its line keys ``lines``, its sketch
+    ``runs``, the key ``main`` of the line that makes up over half of it, and a
+    sketch ``beside`` of the rest. All keys differ between hosts, those of
+    ``beside`` between main lines too.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hosts, documents, lines, runs = [], [], [], []
+            hosts, documents, lines, runs, mains, besides = [], [], [], [], [], []
             for host, text in zip(batch.column("host").to_pylist(), batch.column("text").to_pylist()):
                 seed, text = host_seed(host), text or ""
                 hosts.append(seed - (1 << 63))
                 documents.append(xxhash.xxh64_intdigest(text.encode(), seed) - (1 << 63))
                 lines.append(list({line_key(line, seed) for line in text.split("\n")} - {0}))
-                runs.append((_sketch(text) ^ np.uint64(seed)).view(np.int64))
+                runs.append(_sketch(text, 4, SKETCH, seed))
+                main, beside = _main_line(text, seed)
+                mains.append(main)
+                besides.append(beside)
             keys = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hosts, pa.int64()), pa.array(documents, pa.int64()), pa.array(lines, keys), pa.array(runs, keys)],
-                ["host", "document", "lines", "runs"],
+                [
+                    pa.array(hosts, pa.int64()), pa.array(documents, pa.int64()), pa.array(lines, keys),
+                    pa.array(runs, keys), pa.array(mains, pa.int64()), pa.array(besides, keys),
+                ],
+                ["host", "document", "lines", "runs", "main", "beside"],
             )
 
-    found = docs.mapInArrow(run, "host long, document long, lines array<long>, runs array<long>")
+    found = docs.mapInArrow(
+        run, "host long, document long, lines array<long>, runs array<long>, main long, beside array<long>"
+    )
     return found.dropDuplicates(["document"])
 
 
@@ -158,15 +184,40 @@ def copy_weights(texts: DataFrame) -> DataFrame:
     )
 
 
+def main_line_weights(copies: DataFrame) -> DataFrame:
+    """(``document``, ``main_weight``) of near copies (``document``, ``beside``) that agree beside their main line.
+
+    The weight is 1 divided by the number of texts with the same main line
+    that share a quarter of what stands beside it; texts that share nothing
+    there are left out.
+    """
+    pairs = copies.select("document", F.size("beside").alias("n"), F.explode("beside").alias("pair"))
+    shared = pairs.groupBy("pair").agg(F.count("*").alias("texts")).filter("texts > 1")
+    # position of the upper quartile among the shared pairs, which follow the text's own ones
+    at = F.floor(F.col("n") * 3 / 4) - (F.col("n") - F.size("texts"))
+    return (
+        pairs.join(shared, "pair").groupBy("document", "n").agg(F.sort_array(F.collect_list("texts")).alias("texts"))
+        .filter(at >= 0)
+        .select("document", (1 / F.get("texts", at.cast("int"))).alias("main_weight"))
+    )
+
+
 def boilerplate_lines(docs: DataFrame, limits: Limits) -> DataFrame:
     """(``line``): keys of the lines above the limits, over all rows of (``host``, ``text``)."""
     texts = store(host_texts(docs), "host-texts")
-    weighed = texts.select("host", "document", "lines").join(copy_weights(texts), "document", "left").fillna(1.0, ["weight"])
-    weighed = store(weighed.select("host", "lines", "weight"), "weighed-texts")
+    copies = texts.select("document", "beside").join(copy_weights(texts), "document")
+    copies = store(copies.withColumn("alone", F.size("beside") == 0), "near-copies")
+    judged = copies.drop("beside").join(main_line_weights(copies.filter("not alone")), "document", "left")
+    # a text that is nothing but its main line has nothing beside it to tell it from a copy
+    judged = judged.withColumn("main_weight", F.when(F.col("alone"), F.col("weight")).otherwise(F.coalesce("main_weight", F.lit(1.0))))
+    weighed = texts.select("host", "document", "lines", "main").join(judged, "document", "left")
+    weighed = weighed.fillna(1.0, ["weight", "main_weight"]).select("host", "lines", "main", "weight", "main_weight")
+    weighed = store(weighed, "weighed-texts")
     documents = F.round(F.sum("weight"), 6)
     sizes = weighed.groupBy("host").agg(documents.alias("size"))
     counted = (
-        weighed.select("host", "weight", F.explode("lines").alias("line"))
+        weighed.select("host", "main", "weight", "main_weight", F.explode("lines").alias("line"))
+        .withColumn("weight", F.when(F.col("line") == F.col("main"), F.greatest("weight", "main_weight")).otherwise(F.col("weight")))
         .groupBy("host", "line").agg(documents.alias("documents"))
         .filter(F.col("documents") > limits.line_documents)
     )

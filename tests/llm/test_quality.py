@@ -106,6 +106,48 @@ def test_too_few_words_stay(spark):
     }
 
 
+@pytest.mark.parametrize("own", [5, 8, 12, 20])
+def test_pages_of_a_notice_and_few_words_go_and_near_copies_stay(spark, own):
+    rng = random.Random(own)
+    notice, page = words(rng, 70), [words(rng, 60), words(rng, 15)]
+    data = [(f"{notice}\n{words(rng, own)}", "notice") for _ in range(250)] + [(words(rng, 40), "other") for _ in range(450)]
+    for i in range(300):  # copies of a page of two lines with one word changed in either
+        lines = [line.split() for line in page]
+        lines[i % 2][rng.randrange(15)] = words(rng, 1)
+        data.append(("\n".join(map(" ".join, lines)), "copy"))
+    docs = spark.createDataFrame([(t, kind, "h") for t, kind in data], "text string, kind string, source string")
+    got = {(r.row.kind, r.n_left, r.kept) for r in quality.judge_quality(docs).collect()}
+    assert got == {("notice", own, own >= 20 and own * 3 >= 70 + own), ("other", 40, True), ("copy", 75, True)}
+
+
+def test_verdicts_equal_a_plain_count_of_documents(spark):
+    """Without near copies each different text of a host counts once."""
+    rng = random.Random(11)
+    shared = [words(rng, n) for n in (3, 6, 12, 25, 40)]
+    data = []
+    for host, n in (("a", 300), ("b", 60), (None, 25)):
+        for _ in range(n):
+            lines = [words(rng, rng.randrange(15, 40))] + [x for k, x in enumerate(shared) if rng.random() < 0.5 / (k + 1)]
+            rng.shuffle(lines)
+            data.append((len(data), "\n".join(lines), host))
+    data += [(len(data) + i, *row[1:]) for i, row in enumerate(data[:40])]
+    limits = quality.Limits()
+    texts = {(host, text) for _, text, host in data}
+    expected = {}
+    for key, text, host in data:
+        others = [t.split("\n") for h, t in texts if h == host]
+        stay = 0
+        for line in text.split("\n"):
+            n = sum(line in other for other in others)
+            gone = n > limits.line_documents and (n > limits.line_share * len(others) or n > limits.any_share_documents)
+            stay += 0 if gone else len(line.split())
+        n_words = len(text.split())
+        expected[key] = (stay, n_words >= 20 and stay >= max(limits.min_words, limits.min_left * n_words))
+    docs = spark.createDataFrame(data, "doc_id long, text string, source string")
+    assert {r.row.doc_id: (r.n_left, r.kept) for r in quality.judge_quality(docs).collect()} == expected
+    assert {kept for _, kept in expected.values()} == {True, False}
+
+
 def test_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert quality.judge_quality(docs).count() == 0
