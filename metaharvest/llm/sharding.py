@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metaharvest.workspace import store
+
 
 def _is_prime(n: int) -> bool:
     return n > 1 and all(n % k for k in range(2, int(n**0.5) + 1))
@@ -22,7 +24,7 @@ def slot_table(spark: SparkSession, shards: list[str], table_size: int = 5003) -
 
     ``table_size`` must be prime and should be about 100 times the number of
     shards or more. Filling takes time with its square (a few seconds for
-    5,003 slots), once per table. Shard names must be distinct; their order
+    5,003 slots), once per table: it is written to the shared scratch folder. Shard names must be distinct; their order
     only decides who claims first.
     """
     if not _is_prime(table_size) or not 0 < len(shards) <= table_size:
@@ -57,15 +59,16 @@ def slot_table(spark: SparkSession, shards: list[str], table_size: int = 5003) -
 
     begin = F.struct(F.col("slots").alias("free"), F.array().cast("array<bigint>").alias("claims"))
     claims = ranked.select("names", F.posexplode(F.aggregate("slots", begin, claim)["claims"]).alias("turn", "slot"))
-    return claims.select("slot", F.get("names", F.col("turn") % len(shards)).alias("shard"))
+    return store(claims.select("slot", F.get("names", F.col("turn") % len(shards)).alias("shard")), "slots")
 
 
-def place_on_shards(rows: DataFrame, keys: list[str], slots: DataFrame, table_size: int = 5003) -> DataFrame:
+def place_on_shards(rows: DataFrame, keys: list[str], slots: DataFrame) -> DataFrame:
     """Each row of ``rows`` as struct ``row``, with its ``slot`` and ``shard``.
 
-    Rows with equal ``keys`` share a shard; NULL is a key like any other. The
-    table has ``table_size`` rows, so it is broadcast.
+    ``slots`` comes from :func:`slot_table`; its size depends on the shards
+    only, so it is broadcast. Rows with equal ``keys`` share a shard; NULL is a
+    key like any other.
     """
-    slot = F.pmod(F.xxhash64(*(F.col(f"`{k}`") for k in keys)), F.lit(table_size).cast("long"))
+    slot = F.pmod(F.xxhash64(*(F.col(f"`{k}`") for k in keys)), F.lit(slots.count()).cast("long"))
     packed = rows.select(F.struct(*(F.col(f"`{c}`") for c in rows.columns)).alias("row"), slot.alias("slot"))
     return packed.join(F.broadcast(slots), "slot").select("row", "slot", "shard")

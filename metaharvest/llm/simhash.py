@@ -189,7 +189,8 @@ def near_duplicate_groups(
     smallest ``text_hash`` where no id is known. NULL and empty texts share
     fingerprint 0 and are linked like any others; a NULL id never names a
     group (``component_id`` is NULL if the group has no id at all). Repeated
-    rows stay in the result, with ``keep`` on one of them.
+    rows stay in the result and share their ``keep``; :func:`drop_near_duplicates`
+    leaves one of them.
     """
     rows = store(fingerprints(docs, id_col, text_col, shingle), "fingerprints")
     distinct = store(rows.groupBy("bits").agg(F.min("id").alias("least_id")), "distinct-fingerprints")
