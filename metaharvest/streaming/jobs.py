@@ -1,8 +1,7 @@
 """Streaming versions of the harvest, index and analytics jobs.
 
 Every job keeps its progress in a checkpoint folder, so a stopped query
-restarts where it left off. Sinks are idempotent per micro-batch: outputs
-are replaced by key or by partition (dynamic partition overwrite), so a
+restarts where it left off. Sinks are idempotent per micro-batch: a
 micro-batch replayed after a failure replaces its own output instead of
 adding to it.
 
@@ -10,10 +9,10 @@ Running aggregates (counts, latest index writes) add only the keys that a
 micro-batch changed to a change log, whose latest row per key counts.
 
 Jobs whose result depends on a whole portal-run (failure reports, staging
-rows) parse each micro-batch once, land it partitioned by
-``(run_id, portal_key, batch)``, and recompute only the portal-runs that
-batch touched, reading just those partitions. Late and replayed rows are
-therefore handled exactly as in the batch jobs.
+rows) parse each micro-batch once, land it in a fixed number of parts, and
+recompute only the portal-runs that batch touched, reading just their parts.
+Late and replayed rows are therefore handled exactly as in the batch jobs.
+The number of files grows with the micro-batches, not with the portals.
 """
 
 from __future__ import annotations
@@ -26,13 +25,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from metaharvest.functions import country_of_url
 from metaharvest.operators import flatten, harvest
-from metaharvest.plans.change_log import latest_rows, read_changes, write_changes
-from metaharvest.sources.calls import dedupe_calls, parse_calls
+from metaharvest.plans.change_log import BATCH, latest_rows, read_changes, write_changes
+from metaharvest.sources.calls import PORTAL_RUN, dedupe_calls, parse_calls
+from metaharvest.workspace import store
 
-
-def portal_key():
-    """Stable 64-bit hash of the portal URL, used as a partition value."""
-    return F.xxhash64("portal_url").alias("portal_key")
+# Parts of the landed calls; a portal-run lies in one.
+PARTS = 32
 
 
 def read_stream(
@@ -61,15 +59,6 @@ def run_to_end(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def _overwrite_by(df: DataFrame, path: str, keys: list[str]) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*keys)
-        .parquet(path)
-    )
-
-
 def stream_dedupe_calls(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
     """First row per ``call_id`` (replays dropped, late rows kept) to a Parquet sink.
 
@@ -147,38 +136,27 @@ def recompute_touched(
     checkpoint: str,
     compute: Callable[[DataFrame], DataFrame],
 ) -> StreamingQuery:
-    """Land calls by (run, portal key, batch) and recompute touched portal-runs.
+    """Land the calls of every micro-batch and recompute the portal-runs that it touched.
 
     ``compute`` maps the landed (parsed) calls of some portal-runs to result rows
-    holding ``run_id`` and ``portal_url``. Results are stored partitioned by
-    ``(run_id, portal_key)`` and each touched partition is replaced whole.
-    Every replaced partition also gets one marker row (``_row`` false), so
-    a portal-run whose result became empty is still replaced; readers use
-    :func:`read_recomputed`.
+    holding ``run_id`` and ``portal_url``. Each micro-batch logs the whole new
+    result of its portal-runs, and one marker row (``_row`` false) for each, so a
+    result that became empty counts too; readers use :func:`read_recomputed`.
     """
     spark = stream.sparkSession
 
     def step(batch: DataFrame, epoch: int) -> None:
         # bodies are parsed once, here; recomputations read the compact rows
-        tagged = parse_calls(batch).select("*", portal_key(), F.lit(epoch).alias("epoch"))
-        _overwrite_by(tagged, landing, ["run_id", "portal_key", "epoch"])
-        touched = tagged.select("run_id", "portal_key").distinct().checkpoint(eager=True)
-        # read only the touched partition folders: no listing of the whole landing
-        pairs = touched.collect()
-        paths = [f"{landing}/run_id={r.run_id}/portal_key={r.portal_key}" for r in pairs]
-        landed = spark.read.option("basePath", landing).parquet(*paths) if paths else tagged.limit(0)
-        result = compute(landed.drop("portal_key", "epoch"))
-        rows = result.select("*", portal_key(), F.lit(True).alias("_row"))
-        markers = touched.select(
-            *[
-                F.col(f.name) if f.name in ("run_id", "portal_key")
-                else F.lit(None).cast(f.dataType).alias(f.name)
-                for f in rows.schema.fields
-                if f.name != "_row"
-            ],
-            F.lit(False).alias("_row"),
-        )
-        _overwrite_by(rows.unionByName(markers), sink, ["run_id", "portal_key"])
+        parsed = parse_calls(batch)
+        part = F.pmod(F.xxhash64(*PORTAL_RUN), F.lit(PARTS)).cast("int")
+        write_changes(parsed.withColumn("part", part), landing, epoch, ("part",))
+        landed = read_changes(spark, landing, f"{parsed.schema.toDDL()}, part int")
+        touched = store(landed.filter(F.col(BATCH) == epoch).select(*PORTAL_RUN, "part").distinct(), "touched-portals")
+        parts = [r.part for r in touched.select("part").distinct().collect()]
+        calls = landed.filter(F.col("part").isin(parts)).join(touched, [*PORTAL_RUN, "part"], "left_semi")
+        result = compute(calls.drop("part", BATCH)).withColumn("_row", F.lit(True))
+        markers = touched.select(*PORTAL_RUN, F.lit(False).alias("_row"))
+        write_changes(result.unionByName(markers, allowMissingColumns=True), sink, epoch)
 
     return (
         stream.writeStream.foreachBatch(step)
@@ -189,10 +167,10 @@ def recompute_touched(
 
 
 def read_recomputed(spark: SparkSession, sink: str) -> DataFrame:
-    """Result rows written by :func:`recompute_touched` (markers removed)."""
-    rows = spark.read.parquet(sink).filter(F.col("_row")).drop("_row", "portal_key")
-    # partition discovery reads run_id back as int
-    return rows.withColumn("run_id", F.col("run_id").cast("bigint"))
+    """The newest result rows of every portal-run in the log of :func:`recompute_touched`."""
+    log = read_changes(spark, sink)
+    newest = log.filter(~F.col("_row")).groupBy(*PORTAL_RUN).agg(F.max(BATCH).alias(BATCH))
+    return log.filter("_row").join(newest, [*PORTAL_RUN, BATCH], "left_semi").drop("_row", BATCH)
 
 
 def portal_failures_of(parsed: DataFrame) -> DataFrame:
