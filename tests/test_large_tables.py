@@ -32,3 +32,11 @@ def test_latest_rows_are_dealt_out_before_they_are_sorted(spark):
     latest = latest_rows(log, ["key"])
     assert "Aggregate" not in _plan(latest).partition("Exchange")[2]
     assert [tuple(r) for r in latest.collect()] == [("k", ["y"])]
+
+
+def test_replay_shuffles_only_calls_of_the_asked_kind(spark):
+    portals = spark.createDataFrame([(PORTAL,)], "portal_url string")
+    answers = fetch.replay_responses(fetch.list_requests(portals), _calls(spark))
+    plan = answers._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Filter .*package_list", plan.partition("Aggregate")[2])
+    assert [(r.action, r.status) for r in answers.collect()] == [("package_list", 200)]
