@@ -40,3 +40,9 @@ def test_replay_shuffles_only_calls_of_the_asked_kind(spark):
     plan = answers._jdf.queryExecution().optimizedPlan().toString()
     assert re.search(r"Filter .*package_list", plan.partition("Aggregate")[2])
     assert [(r.action, r.status) for r in answers.collect()] == [("package_list", 200)]
+
+
+def test_limited_harvest_picks_records_before_the_shuffle(spark):
+    kept, _ = harvest.isolate_portal_failures(parse_calls(_calls(spark)), 1)
+    assert "LeftSemi" in _plan(kept)
+    assert [r.dataset_name for r in kept.collect()] == ["a"]
