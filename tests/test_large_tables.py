@@ -46,3 +46,8 @@ def test_limited_harvest_picks_records_before_the_shuffle(spark):
     kept, _ = harvest.isolate_portal_failures(parse_calls(_calls(spark)), 1)
     assert "LeftSemi" in _plan(kept)
     assert [r.dataset_name for r in kept.collect()] == ["a"]
+
+
+def test_documents_take_their_keys_along(spark):
+    kept, _ = harvest.isolate_portal_failures(parse_calls(_calls(spark)))
+    assert _plan(harvest_flows.documents_of(kept)).count("Join") == _plan(kept).count("Join")
