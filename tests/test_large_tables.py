@@ -51,3 +51,17 @@ def test_limited_harvest_picks_records_before_the_shuffle(spark):
 def test_documents_take_their_keys_along(spark):
     kept, _ = harvest.isolate_portal_failures(parse_calls(_calls(spark)))
     assert _plan(harvest_flows.documents_of(kept)).count("Join") == _plan(kept).count("Join")
+
+
+def test_replies_are_read_in_slices():
+    body = json.dumps({"success": True, "result": dataset("i-1", [("CSV", "http://x.example.org/1")] * 5)})
+
+    def peak(n: int) -> int:
+        bodies = replies.pa.array([body] * n)
+        tracemalloc.start()
+        assert len(replies._read_replies(bodies)) == n
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return most
+
+    assert peak(5_000) < 2 * peak(500)
