@@ -28,8 +28,10 @@ def _part(term: Column) -> Column:
 def add_batch(writes: DataFrame, folder: str, batch: int) -> None:
     """Bring a whole batch of index writes into the index; doing it again changes nothing."""
     found = store(document_terms(upsert_documents(writes)), "batch-terms")
-    postings = found.select("doc_id", F.explode("terms").alias("term")).groupBy("doc_id", "term").agg(F.count("*").alias("occurrences"))
-    write_changes(postings.withColumn("part", _part(F.col("term"))), f"{folder}/postings", batch, ("part",))
+    words = found.select("doc_id", F.explode("terms").alias("term")).withColumn("part", _part(F.col("term")))
+    # counted where its part is written, so that each part is one file however many tasks there are
+    postings = words.repartition("part").groupBy("doc_id", "term", "part").agg(F.count("*").alias("occurrences"))
+    write_changes(postings, f"{folder}/postings", batch, ("part",))
     lengths = found.select("doc_id", F.coalesce(F.size("terms"), F.lit(0)).cast("long").alias("doc_terms"))
     # last, so that a stopped batch doesn't count yet
     write_changes(lengths, f"{folder}/lengths", batch)

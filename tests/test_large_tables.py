@@ -65,3 +65,16 @@ def test_replies_are_read_in_slices():
         return most
 
     assert peak(5_000) < 2 * peak(500)
+
+
+def test_each_part_of_a_term_batch_is_one_file(spark, tmp_path):
+    source = json.dumps({"title": " ".join(f"word{i}" for i in range(400)), "tags": [], "resources": []})
+    columns = "write_id long, doc_id string, batch_id long, line_no int, pos int, source string"
+    writes = spark.createDataFrame([(i, f"d{i}", 1, i, 0, source) for i in range(20)], columns)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        term_index.add_batch(writes, str(tmp_path), 1)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert len([*tmp_path.glob("postings/**/*.parquet")]) == term_index.PARTS
+    assert term_index.read_term_index(spark, str(tmp_path)).count() == 20 * 400
