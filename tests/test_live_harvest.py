@@ -92,6 +92,31 @@ def test_a_stopped_harvest_goes_on_without_repeating_calls(spark, tmp_path, port
     assert not set(first) & set(api.calls())
 
 
+
+class UnequalPortals(MadeUpPortals):
+    """``http://stubborn`` lists 4 names, the others as many as they are given."""
+
+    def ask(self, request):
+        portal = MadeUpPortals(self.folder, 4 if request["portal_url"] == "http://stubborn" else self.names)
+        return portal.ask(request)
+
+
+def test_records_of_finished_portals_are_not_parsed_with_every_wave(spark, tmp_path, portals, monkeypatch):
+    monkeypatch.setattr(live, "FIRST_WAVE", 5)
+    parsed = []
+
+    def parse(calls):
+        parsed.append({r.portal_url for r in calls.select("portal_url").distinct().collect()})
+        return parse_calls(calls)
+
+    monkeypatch.setattr(live, "parse_calls", parse)
+    (tmp_path / "calls").mkdir()
+    responses = live.harvest_portals(portals, UnequalPortals(tmp_path / "calls", 30), str(tmp_path / "ledger"))
+    assert kept_names(responses) == {"http://small/": 30, "http://stubborn": 4, "http://broken": 2}
+    # the listings, then the records landed before each of three waves
+    assert parsed[1:] == [set(), {"http://small/", "http://broken"}, {"http://small/", "http://broken"}]
+
+
 class Clock(live.PortalApi):
     """A made-up portal that lets one call through every five seconds, on its own clock."""
 
