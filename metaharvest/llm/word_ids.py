@@ -3,6 +3,7 @@
 A tokenizer that splits its text at white space before it merges letters gives
 a word the same ids wherever it stands. So texts are cut before each run of
 white space, and only words not seen before go through the tokenizer library.
+Plain texts are merged whole where the vocabulary allows it.
 """
 
 from __future__ import annotations
@@ -62,16 +63,30 @@ class WordEncoder:
                 self.known[word] = np.array(found.ids, "<u4").tobytes()
 
 
+def _kinds() -> np.ndarray:
+    """Per Latin-1 byte: 1 letter, 2 digit, 3 punctuation, 0 blank, 4 anything that needs the tokenizer library."""
+    letter, digit, blank = r"[A-Za-zÀ-ÖØ-öø-ÿ]", r"[0-9]", r"[ \t-\r]"
+    kinds = np.full(256, 4, np.uint8)
+    for kind, pattern in ((3, r"[!-~]"), (2, digit), (1, letter), (0, blank)):
+        kinds[[b for b in range(256) if re.match(pattern, chr(b))]] = kind
+    return kinds
+
+
 class PlainWordEncoder(WordEncoder):
     """For tokenizers that lower-case, drop white space and mark the ends of words.
 
-    Letters of Latin-1 between blanks and punctuation need no normalising but
-    lower case. They are merged by a faster library, in which one byte that no
-    letter has stands for the end of a word.
+    Letters of Latin-1, digits and ASCII punctuation need no normalising but
+    lower case. Texts of nothing else are cut into words by array operations
+    and merged by a faster library, many texts at a time; one byte that no such
+    text has stands for the end of a word. Other texts are encoded word by word.
     """
 
     END = "\0"
-    PLAIN = re.compile(r"[ \t-\r]*([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+    KINDS = _kinds()
+    PLAIN = bytes(np.flatnonzero(KINDS < 4).astype(np.uint8))
+    # lower case, and an end of word for every blank
+    FOLDED = bytes(0 if kind == 0 else ord(chr(b).lower()) if kind == 1 else b for b, kind in enumerate(KINDS))
+    SUFFIX = re.compile(rb"'(?:s|t|re|ve|m|ll|d)")
 
     def __init__(self, definition: str):
         import tiktoken
@@ -79,31 +94,62 @@ class PlainWordEncoder(WordEncoder):
         super().__init__(definition)
         vocabulary = json.loads(definition)["model"]["vocab"]
         mark, alphabet = "</w>", byte_alphabet()
-        ranks, ends = {}, []
+        ranks = {}
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)  # ids that end a word
         for token, number in vocabulary.items():
             last = token.endswith(mark) and token != mark
             letters = token.removesuffix(mark) if last else token
             if letters and all(c in alphabet for c in letters):
                 ranks[bytes(alphabet[c] for c in letters) + self.END.encode() * last] = number
-                if last:
-                    ends.append(number)
-        self.ends = np.array(sorted(ends))
+                self.last[number] = last
         self.merger = tiktoken.Encoding("words", pat_str=f"[^{self.END}]+{self.END}", mergeable_ranks=ranks, special_tokens={})
-        self.parts: dict[str, bytes] = {"": b""}
+
+    def plain_bytes(self, text: str) -> bytes | None:
+        """The text in Latin-1 if it is plain."""
+        try:
+            raw = text.encode("latin-1")
+        except UnicodeEncodeError:
+            return None
+        return None if raw.translate(None, self.PLAIN) else raw
+
+    def word_starts(self, text: bytes) -> np.ndarray:
+        """Whether a word begins at each byte: a run of letters or punctuation, a digit, or a suffix like ``'s``."""
+        kinds = self.KINDS[np.frombuffer(text, np.uint8)]
+        starts = kinds > 0
+        starts[1:] &= (kinds[1:] != kinds[:-1]) | (kinds[1:] == 2)
+        if b"'" in text:
+            for found in self.SUFFIX.finditer(text):
+                at, end = found.span()
+                if starts[at]:  # not inside a run of punctuation
+                    starts[at + 1] = False
+                    if end < len(text) and kinds[end]:
+                        starts[end] = True
+        return starts
+
+    def merge(self, texts: list[bytes]) -> list[bytes]:
+        """Ids of plain texts."""
+        text = b" ".join([*texts, b""]).translate(self.FOLDED)
+        starts = self.word_starts(text.replace(b"\0", b" "))
+        letters = np.frombuffer(text, np.uint8)
+        touching = np.flatnonzero(starts[1:] & (letters[:-1] != 0)) + 1  # words with no blank before them
+        marked = np.insert(letters, touching, 0).tobytes().decode("latin-1")
+        ids = self.merger.encode_to_numpy(marked).astype("<u4", copy=False)
+        word_ends = np.append(0, np.flatnonzero(self.last[ids]) + 1)
+        text_ends = np.cumsum(np.array([len(t) + 1 for t in texts], np.int64)) - 1
+        stops = (word_ends[np.cumsum(starts)[text_ends]] * 4).tolist()
+        packed = ids.tobytes()
+        return [packed[a:b] for a, b in zip([0, *stops], stops)]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        plain = list(map(self.plain_bytes, texts))
+        merged = iter(self.merge([t for t in plain if t is not None]))
+        others = iter(super().encode([t for t, raw in zip(texts, plain) if raw is None]))
+        return [next(others if raw is None else merged) for raw in plain]
 
     def learn(self, words: list[str]) -> None:
-        plain = [(word, *found.groups()) for word, found in zip(words, map(self.PLAIN.fullmatch, words)) if found]
-        if len(self.parts) > KNOWN_WORDS:
-            self.parts = {"": b""}
-        letters = list({w.lower() for _, w, _ in plain}.difference(self.parts))
-        if letters:
-            ids = np.array(self.merger.encode_ordinary(self.END.join(letters) + self.END), "<u4")
-            stops = (np.flatnonzero(np.isin(ids, self.ends)) + 1).tolist()
-            self.parts.update((w, ids[a:b].tobytes()) for w, a, b in zip(letters, [0, *stops], stops))
-        super().learn(list({p for *_, p in plain}.difference(self.known, self.parts)))
-        known, parts = self.known, self.parts
-        known.update((word, parts[w.lower()] + (known[p] if p else b"")) for word, w, p in plain)
-        super().learn([w for w in words if w not in known])
+        plain = {word: raw for word in words if (raw := self.plain_bytes(word)) is not None}
+        self.known.update(zip(plain, self.merge(list(plain.values()))))
+        super().learn([w for w in words if w not in plain])
 
 
 @lru_cache(maxsize=4)

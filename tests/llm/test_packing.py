@@ -89,3 +89,14 @@ def test_plain_words_have_the_library_ids(definition):
     library = word_ids.WordEncoder(definition)
     library.learn(["\n" + w for w in set(words)])
     assert plain.known.items() >= library.known.items()
+
+
+def test_plain_texts_are_merged_without_remembering_words(definition):
+    """Random letters, digits, blanks and punctuation, made up for the test, next to suffixes like 's."""
+    rng = random.Random(7)
+    texts = ["".join(rng.choices("aestrvmld'''  \n\t.,!-_0129É ßÿø$<|>", k=rng.randrange(60))) for _ in range(5_000)]
+    texts += ["", " ", "'", "x's's", "''s", "'restful", "9's it'll'd!'t", "<|endoftext|>", "x" * 3000]
+    encoder = word_ids.PlainWordEncoder(definition)
+    library = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == [t.ids for t in library]
+    assert not encoder.known
