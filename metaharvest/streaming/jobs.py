@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from metaharvest.functions import country_of_url
 from metaharvest.operators import flatten, harvest
 from metaharvest.plans.change_log import BATCH, latest_rows, read_changes, write_changes
-from metaharvest.sources.calls import PORTAL_RUN, dedupe_calls, parse_calls
+from metaharvest.sources.calls import PORTAL_RUN, parse_calls, spread_small_input
 from metaharvest.workspace import store
 
 # Parts of the landed calls; a portal-run lies in one.
@@ -135,10 +135,11 @@ def recompute_touched(
     sink: str,
     checkpoint: str,
     compute: Callable[[DataFrame], DataFrame],
+    parse: Callable[[DataFrame], DataFrame] = parse_calls,
 ) -> StreamingQuery:
     """Land the calls of every micro-batch and recompute the portal-runs that it touched.
 
-    ``compute`` maps the landed (parsed) calls of some portal-runs to result rows
+    ``parse`` reads the bodies; ``compute`` maps the landed (parsed) calls of some portal-runs to result rows
     holding ``run_id`` and ``portal_url``. Each micro-batch logs the whole new
     result of its portal-runs, and one marker row (``_row`` false) for each, so a
     result that became empty counts too; readers use :func:`read_recomputed`.
@@ -147,7 +148,7 @@ def recompute_touched(
 
     def step(batch: DataFrame, epoch: int) -> None:
         # bodies are parsed once, here; recomputations read the compact rows
-        parsed = parse_calls(batch)
+        parsed = parse(spread_small_input(batch))
         part = F.pmod(F.xxhash64(*PORTAL_RUN), F.lit(PARTS)).cast("int")
         write_changes(parsed.withColumn("part", part), landing, epoch, ("part",))
         landed = read_changes(spark, landing, f"{parsed.schema.toDDL()}, part int")
@@ -175,7 +176,7 @@ def read_recomputed(spark: SparkSession, sink: str) -> DataFrame:
 
 def portal_failures_of(parsed: DataFrame) -> DataFrame:
     """Failure report rows of some portal-runs, from their parsed calls."""
-    return harvest.portal_failures(dedupe_calls(parsed))
+    return harvest.portal_failures(parsed)
 
 
 def staging_rows_of(parsed: DataFrame) -> DataFrame:

@@ -1,14 +1,16 @@
 """Failure isolation, pagination, landing and upserts on made-up harvests."""
 
 import json
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from metaharvest.operators import harvest
 from metaharvest.operators.search import upsert_documents
+from metaharvest.schemas import API_CALLS
 from metaharvest.sources import fetch
-from metaharvest.sources.calls import paginate_dataset_lists, parse_calls
+from metaharvest.sources.calls import paginate_dataset_lists, parse_calls, parse_outcomes
 
 from builders import Calls, dataset
 
@@ -180,3 +182,23 @@ def test_limit_equals_unlimited_restricted(spark, limit):
     keys = ["run_id", "portal_url", "pos", "call_id", "dataset_name"]
     want = sorted(tuple(r) for r in every.filter(F.col("pos") < limit).select(*keys).collect())
     assert sorted(tuple(r) for r in capped.select(*keys).collect()) == want
+
+
+def test_outcomes_are_those_of_fully_parsed_calls(spark):
+    """Whole, damaged and wrongly typed replies, made up for the test."""
+    bodies = [
+        '{"success": true, "result": {"id": "a", "title": "x"}}', '{"success": true, "result": ["a", "b"]}',
+        '{"success": false, "result": ["a"]}', '{"success": "true", "result": ["a"]}', '{"success": true, "result": 5}',
+        '{"success": true, "result": {"id": {"deep": [1]}, "tags": 3}}', '{"success": true, "result": ["a"',
+        '{"success": true} more', '{"success": true}, {"success": true}', '[{"success": true}]', "{'success': true}",
+        '{"success": true, "result": [NaN]}', '{"success": true, "closing_mark": "x"}', '{"result": []}', "true", "", None,
+    ]
+    rows = [
+        (k, 1, "p", action, None, 0, "n", status, body, None, None)
+        for k, (action, status, body) in enumerate(product(("package_list", "package_show", "other"), (200, 500, None), bodies))
+    ]
+    calls = spark.createDataFrame(rows, API_CALLS)
+    parsed, outcomes = parse_calls(calls), parse_outcomes(calls)
+    assert outcomes.columns == [c for c in parsed.columns if c != "dataset"]
+    assert outcomes.orderBy("call_id").collect() == parsed.drop("dataset").orderBy("call_id").collect()
+    assert outcomes.filter("good").count() >= 4
