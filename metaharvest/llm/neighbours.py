@@ -3,10 +3,10 @@
 NN-descent starts from random links and improves them by comparing the
 neighbours of each vector with one another: neighbours of neighbours tend to
 be neighbours. A round is a handful of Spark joins. Rows (pivot, member) are
-dealt into blocks of pivots together with the vectors that the block needs,
-each sent once per block; a task compares the members of its pivots with small
-matrix products and returns only links that beat the worst one their owner
-has. Work and traffic per round grow with ``vectors * links``.
+dealt into blocks of pivots, each with the vector of its member; a task
+compares the members of its pivots with small matrix products and returns only
+links that beat the worst one their owner has. Work and traffic per round grow
+with ``vectors * links``, whatever the number of blocks.
 
 Searches walk the finished graph greedily: from the query's own links, expand
 the best vectors seen, score their links, keep the best ``beam``, and stop
@@ -83,15 +83,12 @@ def _best_links(links: DataFrame, keep: int) -> DataFrame:
 def _compare_members(keep: int):
     """Per block: links between members of one pivot that beat their owner's worst."""
 
-    def compare(members: pd.DataFrame, nodes: pd.DataFrame) -> pd.DataFrame:
-        out = pd.DataFrame({"node": [], "link": [], "score": []})
-        if members.empty or nodes.empty:
-            return out.astype({"node": "int64", "link": "int64", "score": "float32"})
-        nodes = nodes.sort_values("id")
-        ids, unit, worst = nodes["id"].to_numpy(), _matrix(nodes["unit"]), nodes["worst"].to_numpy()
+    def compare(members: pd.DataFrame) -> pd.DataFrame:
+        ids, first, member = np.unique(members["node"].to_numpy(), return_index=True, return_inverse=True)
+        unit, worst = _matrix(members["unit"].iloc[first]), members["worst"].to_numpy()[first]
         pivot = members["pivot"].to_numpy()
         order = np.argsort(pivot, kind="stable")
-        member = np.searchsorted(ids, members["node"].to_numpy()[order])
+        member = member[order]
         cuts = np.flatnonzero(np.diff(pivot[order])) + 1
         found: list[np.ndarray] = []
         held = 0
@@ -123,19 +120,19 @@ def _compare_members(keep: int):
     return compare
 
 
-def _local_join(members: DataFrame, units: DataFrame, worst: DataFrame | None, blocks: int, keep: int) -> DataFrame:
-    """Compare the members (``pivot``, ``node``) of every pivot with one another."""
-    members = store(members.withColumn("block", _block_of("pivot", blocks)), "neighbour-members")
-    needed = members.select("block", "node").distinct().join(units, "node")
+def _dealt_members(members: DataFrame, units: DataFrame, worst: DataFrame | None, blocks: int) -> DataFrame:
+    """Every member with its block, its vector and the score that its links must beat."""
     if worst is None:
-        needed = needed.withColumn("worst", F.lit(-2.0))
+        known = units.withColumn("worst", F.lit(-2.0))
     else:
-        needed = needed.join(worst, "node", "left").fillna(-2.0, ["worst"])
-    return (
-        members.groupBy("block")
-        .cogroup(needed.select(*_needed_columns(), "worst").groupBy("home"))
-        .applyInPandas(_compare_members(keep), "node long, link long, score float")
-    )
+        known = units.join(worst, "node", "left").fillna(-2.0, ["worst"])
+    return members.join(known, "node").withColumn("block", _block_of("pivot", blocks))
+
+
+def _local_join(members: DataFrame, units: DataFrame, worst: DataFrame | None, blocks: int, keep: int) -> DataFrame:
+    """Compare the members (``pivot``, ``node``) of every pivot with one another."""
+    dealt = _dealt_members(members, units, worst, blocks)
+    return dealt.groupBy("block").applyInPandas(_compare_members(keep), "node long, link long, score float")
 
 
 def neighbour_graph(units: DataFrame, links: int = 24, sample: int = 16) -> DataFrame:

@@ -1,8 +1,10 @@
 """Graph search against brute force."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from metaharvest.llm import neighbours
 from metaharvest.llm.neighbours import nearest_neighbours, neighbour_graph
 
 SCHEMA = "vec_id long, embedding array<float>, query_id string"
@@ -66,3 +68,13 @@ def test_graph_grows_until_it_settles(spark):
     units = spark.createDataFrame([(i, bytearray(x.tobytes())) for i, x in enumerate(ring)], "node long, unit binary")
     graph = neighbour_graph(units, links=6, sample=3).filter("rank <= 2").collect()
     assert np.mean([min((r.node - r.link) % n, (r.link - r.node) % n) <= 2 for r in graph]) > 0.9
+
+
+@pytest.mark.parametrize("blocks", [1, 40])
+def test_vectors_sent_to_blocks_do_not_depend_on_their_number(spark, blocks):
+    units = spark.range(100).select(F.col("id").alias("node"), F.lit(b"\0\0\0\0").alias("unit"))
+    members = spark.range(700).select((F.col("id") % 70).alias("pivot"), (F.col("id") % 99).alias("node"))
+    worst = units.filter("node < 50").select("node", F.lit(0.5).alias("worst"))
+    dealt = neighbours._dealt_members(members, units, worst, blocks)
+    assert dealt.count() == 700
+    assert dealt.filter("(node < 50) = (worst = 0.5)").count() == 700
